@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators import minhash, pairs, ratings
+from corater.plans import sql_common
 from corater.sources.tables import read_table
 
 
@@ -118,3 +119,133 @@ def top10_similar_videos(spark: SparkSession, root: str) -> DataFrame:
 def videos_like_most_rated(spark: SparkSession, root: str) -> DataFrame:
     """The 20 videos closest in raters to the most-rated video."""
     return minhash.most_similar_to_most_rated(_log(spark, root), 20)
+
+
+# Plain-SQL statements of what the similarity queries return (run by the tests
+# in DuckDB over the same tables; see corater.plans.sql_common).
+
+_ALL_RATERS = "SELECT DISTINCT video_id, user_id FROM video_ratings"
+
+VIDEO_RATER_SETS_SQL = """
+SELECT video_id, list_sort(list(DISTINCT user_id)) AS raters, count(DISTINCT user_id) AS n_raters
+FROM video_ratings GROUP BY video_id"""
+
+MINHASH_SIGNATURES_SQL = f"""
+WITH {sql_common.minhash_bands_cte(_ALL_RATERS)}
+SELECT video_id, [{", ".join(f"h{p}" for p in range(20))}] AS signature FROM sigs"""
+
+LSH_BAND_KEYS_SQL = f"""
+WITH {sql_common.minhash_bands_cte(_ALL_RATERS)}
+SELECT video_id, band::INTEGER AS band, value_1, value_2 FROM bands"""
+
+LSH_BUCKET_SIZES_SQL = f"""
+WITH {sql_common.minhash_bands_cte(_ALL_RATERS)}
+SELECT band::INTEGER AS band, value_1, value_2, count(DISTINCT video_id) AS videos,
+       (count(DISTINCT video_id) * (count(DISTINCT video_id) - 1) / 2)::BIGINT AS pairs
+FROM bands GROUP BY 1, 2, 3 HAVING count(DISTINCT video_id) >= 2"""
+
+LSH_CANDIDATE_PAIRS_SQL = f"""
+WITH {sql_common.minhash_bands_cte(_ALL_RATERS)}
+SELECT video_a, video_b, bands::INTEGER AS bands FROM candidates"""
+
+JACCARD_CANDIDATE_SCORES_SQL = f"""
+WITH {sql_common.minhash_bands_cte(_ALL_RATERS)}
+SELECT video_a, video_b, common, n_a + n_b - common AS union_size,
+       common / (n_a + n_b - common) AS similarity
+FROM lsh_scored"""
+
+JACCARD_LSH_SIMILAR_VIDEOS_SQL = f"""
+WITH {sql_common.minhash_bands_cte(_ALL_RATERS)}
+SELECT video_a, video_b, similarity FROM lsh_pairs"""
+
+JACCARD_SIMILAR_VIDEOS_EXACT_SQL = f"""
+WITH {sql_common.CORATED_CTE}
+SELECT video_a, video_b, jaccard AS similarity FROM scored WHERE jaccard >= 0.5"""
+
+LSH_RECALL_VS_EXACT_SQL = f"""
+WITH {sql_common.CORATED_CTE}, {sql_common.minhash_bands_cte(_ALL_RATERS)},
+truth AS (SELECT video_a, video_b FROM scored WHERE jaccard >= 0.5),
+c AS (
+  SELECT (SELECT count(*) FROM lsh_pairs) AS found, (SELECT count(*) FROM truth) AS truth,
+         (SELECT count(*) FROM lsh_pairs JOIN truth USING (video_a, video_b)) AS tp
+)
+SELECT found, truth, tp, CASE WHEN found > 0 THEN tp / found END AS precision,
+       CASE WHEN truth > 0 THEN tp / truth END AS recall
+FROM c"""
+
+EDITOR_PAIRS_DISTINCT_SQL = """
+SELECT least(video_a, video_b) AS video_a, greatest(video_a, video_b) AS video_b, count(*) AS listings
+FROM editor_pairs WHERE video_a <> video_b GROUP BY 1, 2"""
+
+EDITOR_PAIR_PRECISION_RECALL_SQL = f"""
+WITH {sql_common.minhash_bands_cte(_ALL_RATERS)},
+truth AS ({EDITOR_PAIRS_DISTINCT_SQL}),
+c AS (
+  SELECT (SELECT count(*) FROM lsh_pairs) AS found, (SELECT count(*) FROM truth) AS truth,
+         (SELECT count(*) FROM lsh_pairs JOIN truth USING (video_a, video_b)) AS tp
+)
+SELECT found, truth, tp, CASE WHEN found > 0 THEN tp / found END AS precision,
+       CASE WHEN truth > 0 THEN tp / truth END AS recall
+FROM c"""
+
+LSH_NEIGHBOR_EDGES_SQL = f"""
+WITH {sql_common.minhash_bands_cte('''SELECT DISTINCT v.video_id, v.user_id FROM video_ratings v
+  WHERE v.rating IS NOT NULL AND NOT isnan(v.rating)
+    AND NOT EXISTS (SELECT 1 FROM heldout_ratings h
+                    WHERE h.user_id = v.user_id AND h.video_id = v.video_id)''')}
+SELECT video_a AS video_id, video_b AS neighbor_id, similarity FROM lsh_pairs
+UNION ALL SELECT video_b, video_a, similarity FROM lsh_pairs"""
+
+VIDEO_PAIR_CORATING_COUNTS_SQL = f"""
+WITH {sql_common.CORATED_CTE}
+SELECT video_a, video_b, common, raters_a, raters_b FROM scored"""
+
+TOP10_SIMILAR_VIDEOS_SQL = f"""
+WITH {sql_common.CORATED_CTE},
+both_ways AS (
+  SELECT video_a AS video_id, video_b AS neighbor_id, jaccard AS similarity FROM scored
+  UNION ALL SELECT video_b, video_a, jaccard FROM scored
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY similarity DESC, neighbor_id) AS rank
+  FROM both_ways
+)
+SELECT video_id, neighbor_id, similarity, rank::INTEGER AS rank FROM ranked WHERE rank <= 10"""
+
+VIDEOS_LIKE_MOST_RATED_SQL = f"""
+WITH {sql_common.CORATED_CTE},
+q AS (SELECT video_id FROM sizes ORDER BY n DESC, video_id LIMIT 1),
+both_ways AS (
+  SELECT video_a AS video_id, video_b AS neighbor_id, jaccard AS similarity FROM scored
+  UNION ALL SELECT video_b, video_a, jaccard FROM scored
+),
+ranked AS (
+  SELECT b.*, row_number() OVER (ORDER BY similarity DESC, neighbor_id) AS rank
+  FROM both_ways b JOIN q USING (video_id)
+)
+SELECT video_id, neighbor_id, similarity, rank::INTEGER AS rank FROM ranked WHERE rank <= 20"""
+
+LSH_BAND_SWEEP_SQL = f"""
+WITH {sql_common.CORATED_CTE}, {sql_common.minhash_bands_cte(_ALL_RATERS)},
+truth AS (SELECT video_a, video_b FROM scored WHERE jaccard >= 0.5),
+settings AS (SELECT * FROM (VALUES (20, 1), (10, 2), (5, 4), (4, 5), (2, 10)) s(bands, rows_per_band)),
+sig_arrays AS (SELECT video_id, [{", ".join(f"h{p}" for p in range(20))}] AS sig FROM sigs),
+keyed AS (
+  SELECT s.bands, s.rows_per_band, g.video_id, j.band,
+         g.sig[j.band * s.rows_per_band + 1 : (j.band + 1) * s.rows_per_band] AS key
+  FROM settings s CROSS JOIN sig_arrays g CROSS JOIN range(0, 20) j(band)
+  WHERE j.band < s.bands
+),
+cands AS (
+  SELECT DISTINCT a.bands, a.rows_per_band, a.video_id AS video_a, b.video_id AS video_b
+  FROM keyed a JOIN keyed b
+    ON a.bands = b.bands AND a.band = b.band AND a.key = b.key AND a.video_id < b.video_id
+)
+SELECT s.bands::INTEGER AS bands, s.rows_per_band::INTEGER AS rows_per_band,
+       (SELECT count(*) FROM cands c WHERE c.bands = s.bands) AS candidates,
+       (SELECT count(*) FROM cands c JOIN truth t USING (video_a, video_b) WHERE c.bands = s.bands) AS found,
+       (SELECT count(*) FROM truth) AS truth,
+       CASE WHEN (SELECT count(*) FROM truth) > 0 THEN
+         (SELECT count(*) FROM cands c JOIN truth t USING (video_a, video_b) WHERE c.bands = s.bands)
+         / (SELECT count(*) FROM truth) END AS recall
+FROM settings s"""
