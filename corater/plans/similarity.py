@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.operators import minhash, pairs, ratings
+from corater.operators import cosine, minhash, pairs, ratings
 from corater.plans import sql_common
 from corater.sources.tables import read_table
 
@@ -249,3 +249,88 @@ SELECT s.bands::INTEGER AS bands, s.rows_per_band::INTEGER AS rows_per_band,
          (SELECT count(*) FROM cands c JOIN truth t USING (video_a, video_b) WHERE c.bands = s.bands)
          / (SELECT count(*) FROM truth) END AS recall
 FROM settings s"""
+
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "watch_events")
+
+
+def hyperplane_signatures(spark: SparkSession, root: str) -> DataFrame:
+    """50-bit random-hyperplane signature of each video's 0/1 rater vector."""
+    return cosine.binary_hyperplane_signatures(pairs.distinct_interactions(_log(spark, root)))
+
+
+def cosine_candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate pairs from 9 sorted bit permutations, 200 neighbours each."""
+    sigs = cosine.binary_hyperplane_signatures(pairs.distinct_interactions(_log(spark, root)))
+    return cosine.cosine_candidate_pairs(sigs)
+
+
+def cosine_lsh_similar_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine LSH pairs of 0/1 rater vectors with cosine >= 0.5."""
+    return cosine.cosine_similar_items(_log(spark, root), threshold=0.5)
+
+
+def cosine_similar_videos_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Ground truth: every pair of 0/1 rater vectors with cosine >= 0.5."""
+    return cosine.cosine_similar_exact(_log(spark, root), threshold=0.5)
+
+
+def cosine_lsh_recall_vs_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of cosine LSH against the exact pairs."""
+    return pairs.pair_precision_recall(
+        cosine_lsh_similar_videos(spark, root), cosine_similar_videos_exact(spark, root)
+    )
+
+
+def cosine_lsh_similar_videos_from_events(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine LSH pairs of 0/1 viewer vectors built from playback events."""
+    return cosine.cosine_similar_items(_events(spark, root), threshold=0.5)
+
+
+def vector_lsh_similar_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine LSH pairs of usable content embeddings with cosine >= 0.5."""
+    return cosine.vector_similar_items(read_table(spark, root, "video_vectors"), threshold=0.5)
+
+
+def vector_similar_videos_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Ground truth: every pair of usable embeddings with cosine >= 0.5."""
+    return cosine.vector_similar_exact(read_table(spark, root, "video_vectors"), threshold=0.5)
+
+
+COSINE_SIMILAR_VIDEOS_EXACT_SQL = f"""
+WITH {sql_common.CORATED_CTE}
+SELECT video_a, video_b, cosine AS similarity FROM scored WHERE cosine >= 0.5"""
+
+_USABLE_VECTORS = """
+usable AS (
+  SELECT video_id, embedding,
+         sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS norm
+  FROM video_vectors
+  WHERE embedding IS NOT NULL AND len(embedding) = 64
+    AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+    AND NOT list_bool_and(list_transform(embedding, lambda x: x = 0))
+)"""
+
+VECTOR_SIMILAR_VIDEOS_EXACT_SQL = f"""
+WITH {_USABLE_VECTORS},
+scored AS (
+  SELECT a.video_id AS video_a, b.video_id AS video_b,
+         list_sum(list_transform(list_zip(a.embedding, b.embedding), lambda p: p[1]::DOUBLE * p[2]::DOUBLE))
+           / (a.norm * b.norm) AS similarity
+  FROM usable a JOIN usable b ON a.video_id < b.video_id
+)
+SELECT video_a, video_b, similarity FROM scored WHERE similarity >= 0.5"""
+
+VIDEO_VECTORS_VALIDATED_SQL = """
+SELECT video_id,
+       CASE WHEN embedding IS NULL THEN 'null'
+            WHEN len(embedding) <> 64 THEN 'wrong_length'
+            WHEN list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
+            WHEN list_bool_and(list_transform(embedding, lambda x: x = 0)) THEN 'zero'
+            ELSE 'ok' END AS status,
+       CASE WHEN embedding IS NOT NULL AND len(embedding) = 64
+             AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+             AND NOT list_bool_and(list_transform(embedding, lambda x: x = 0))
+            THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) END AS norm
+FROM video_vectors"""
