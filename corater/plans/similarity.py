@@ -251,6 +251,12 @@ SELECT s.bands::INTEGER AS bands, s.rows_per_band::INTEGER AS rows_per_band,
 FROM settings s"""
 
 
+def video_vectors_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Status and norm of every content embedding."""
+    vectors = read_table(spark, root, "video_vectors")
+    return cosine.validate_vectors(vectors).select("video_id", "status", "norm")
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "watch_events")
 

@@ -7,6 +7,7 @@ for command-line entry points and tests; it switches on adaptive execution
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -68,11 +69,24 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return spark.sparkContext.getCheckpointDir() or fallback
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Compute ``df`` once and keep it, so every later use sees the same rows.
 
     Used where later steps depend on partition-local values (partition ids,
-    row positions) that must not change if a lost task is recomputed.
+    row positions). With a checkpoint folder this is a reliable checkpoint,
+    which also cuts the lineage so a lost executor never recomputes it.
+    Without one the rows are persisted to memory and local disk; the inputs are
+    deterministic, so a recomputed partition yields the same positions.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

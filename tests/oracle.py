@@ -37,9 +37,7 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
+        return "NaN" if math.isnan(v) else float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -51,25 +49,45 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+def _sort_key(row):
+    return tuple(
+        (x is None, round(x, 4) if isinstance(x, float) else str(x) if not isinstance(x, (int, bool)) else x)
+        if not isinstance(x, tuple)
+        else (False, str(x))
+        for x in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def compare(spark_df, root: str, sql: str, columns: list[str] | None = None) -> tuple[int, list]:
-    """Return (row count, list of mismatching rows) between Spark and DuckDB."""
+    """Return (row count, list of mismatching rows) between Spark and DuckDB.
+
+    Rows are matched after sorting; numbers agree within 1e-6.
+    """
     cols, expected = duckdb_rows(root, sql)
     names = columns or cols
     got = spark_df.select(*names).collect()
     exp_rows = normalized(expected)
     got_rows = normalized(got)
-    got_set, exp_set = set(got_rows), set(exp_rows)
-    missing = [r for r in exp_rows if r not in got_set]
-    extra = [r for r in got_rows if r not in exp_set]
-    diffs = [("missing", r) for r in missing[:5]] + [("extra", r) for r in extra[:5]]
-    if len(exp_rows) != len(got_rows) and not diffs:
-        diffs = [("count", len(exp_rows), len(got_rows))]
-    return len(exp_rows), diffs
+    if len(exp_rows) != len(got_rows):
+        exp_set, got_set = set(map(str, exp_rows)), set(map(str, got_rows))
+        missing = [r for r in exp_rows if str(r) not in got_set][:5]
+        extra = [r for r in got_rows if str(r) not in exp_set][:5]
+        return len(exp_rows), [("count", len(exp_rows), len(got_rows))] + [("missing", r) for r in missing] + [
+            ("extra", r) for r in extra
+        ]
+    diffs = [("differ", e, g) for e, g in zip(exp_rows, got_rows) if not _close(e, g)]
+    return len(exp_rows), diffs[:10]
