@@ -47,13 +47,14 @@ def affine_hash(key: Column, a: int, b: int, m: int) -> Column:
     return F.pmod(reduced * F.lit(a).cast("long") + F.lit(b).cast("long"), F.lit(m).cast("long"))
 
 
-def hyperplane_weight(seed: int, bit: int, key: Column) -> Column:
+def hyperplane_weight(seed: int, bit: int | Column, key: Column) -> Column:
     """Integer weight of ``key`` on random hyperplane ``bit``.
 
     The sum of four independent bytes of a 64-bit hash, minus 510: symmetric
     around zero and close to normal, which is what random-hyperplane LSH needs.
     """
-    h = F.xxhash64(F.lit(seed).cast("long"), F.lit(bit).cast("int"), key)
+    bit_col = bit.cast("int") if isinstance(bit, Column) else F.lit(bit).cast("int")
+    h = F.xxhash64(F.lit(seed).cast("long"), bit_col, key)
     parts = [F.shiftrightunsigned(h, 8 * i).bitwiseAND(F.lit(255)) for i in range(4)]
     return (parts[0] + parts[1] + parts[2] + parts[3] - F.lit(510)).cast("long")
 

@@ -24,6 +24,7 @@ from corater.operators.pairs import (
     distinct_interactions,
     item_sizes,
     jaccard_of,
+    one_row,
     pairs_within_groups,
 )
 
@@ -246,16 +247,19 @@ def lsh_band_sweep(
     interactions = distinct_interactions(ratings)
     sigs = minhash_signatures(interactions, family, 20)
     truth = jaccard_similar_exact(ratings, threshold, hot_rows)
-    truth_count = truth.agg(F.count(F.lit(1)).alias("truth"))
+    truth_count = truth.agg(F.count(F.lit(1)))
     rows = None
     for n_bands, rows_per_band in settings:
         cands = lsh_candidate_pairs(lsh_bands(sigs, n_bands), hot_rows=hot_rows)
         found = cands.join(truth, ["video_a", "video_b"], "left_semi")
         row = (
-            cands.agg(F.count(F.lit(1)).alias("candidates"))
-            .withColumn("_k", F.lit(1))
-            .join(found.agg(F.count(F.lit(1)).alias("found")).withColumn("_k", F.lit(1)), "_k")
-            .join(truth_count.withColumn("_k", F.lit(1)), "_k")
+            one_row(
+                {
+                    "candidates": cands.agg(F.count(F.lit(1))),
+                    "found": found.agg(F.count(F.lit(1))),
+                    "truth": truth_count,
+                }
+            )
             .select(
                 F.lit(n_bands).cast("int").alias("bands"),
                 F.lit(rows_per_band).cast("int").alias("rows_per_band"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import ratio
+from corater.session import materialize
 
 # Groups larger than this are salted over a grid of chunks.
 DEFAULT_HOT_ROWS = 5000
@@ -183,13 +184,54 @@ def common_users(
     )
 
 
-def one_row(*parts: DataFrame) -> DataFrame:
-    """Join one-row aggregates side by side on a constant key (no cross join)."""
-    result = None
-    for part in parts:
-        part = part.withColumn("_k", F.lit(1))
-        result = part if result is None else result.join(part, "_k")
-    return result.drop("_k")
+def thresholded_common_users(
+    pairs: DataFrame,
+    interactions: DataFrame,
+    min_size_ratio: float,
+    item: str = "video_id",
+    user: str = "user_id",
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Common users of given pairs whose size ratio reaches ``min_size_ratio``.
+
+    Pairs with no common user, or a smaller size ratio, are left out. Two exact
+    methods are priced with one aggregate each and the cheaper one runs:
+    walking each pair from its smaller side (cost: the sum over pairs of the
+    smaller size) or counting co-ratings per user with the size-ratio filter
+    and keeping the given pairs (cost: the sum over users of squared counts).
+    """
+    sizes = item_sizes(interactions, item)
+    priced = materialize(
+        pairs.select("video_a", "video_b")
+        .join(sizes.select(F.col(item).alias("video_a"), F.col("n").alias("_na")), "video_a")
+        .join(sizes.select(F.col(item).alias("video_b"), F.col("n").alias("_nb")), "video_b")
+    )
+    pairs = priced.select("video_a", "video_b")
+    walk_cost = priced.agg(F.sum(F.least("_na", "_nb"))).first()[0] or 0
+    pair_cost = interactions.groupBy(user).count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    if walk_cost <= pair_cost:
+        found = common_users(pairs, interactions, item, user)
+        return found.filter(
+            (F.col("common") > 0)
+            & (F.least("raters_a", "raters_b") >= F.greatest("raters_a", "raters_b") * F.lit(float(min_size_ratio)))
+        )
+    counts = co_rating_counts(interactions, min_size_ratio, item, user, hot_rows)
+    return counts.join(pairs.select("video_a", "video_b"), ["video_a", "video_b"], "left_semi").select(
+        "video_a", "video_b", "raters_a", "raters_b", "common"
+    )
+
+
+def one_row(scalars: dict[str, DataFrame]) -> DataFrame:
+    """Side-by-side one-row aggregates as one row, without a join.
+
+    Each value is a single-row, single-column DataFrame; they are stacked with a
+    label and folded back into columns by one aggregation.
+    """
+    stacked = None
+    for name, part in scalars.items():
+        row = part.select(F.lit(name).alias("_name"), F.col(part.columns[0]).cast("double").alias("_value"))
+        stacked = row if stacked is None else stacked.unionByName(row)
+    return stacked.agg(*[F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in scalars])
 
 
 def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
@@ -198,9 +240,11 @@ def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
     t = canonical_pairs(truth.select("video_a", "video_b")).distinct()
     tp = f.join(t, ["video_a", "video_b"], "left_semi")
     counts = one_row(
-        f.agg(F.count(F.lit(1)).alias("found")),
-        t.agg(F.count(F.lit(1)).alias("truth")),
-        tp.agg(F.count(F.lit(1)).alias("tp")),
+        {
+            "found": f.agg(F.count(F.lit(1))),
+            "truth": t.agg(F.count(F.lit(1))),
+            "tp": tp.agg(F.count(F.lit(1))),
+        }
     )
     return counts.select(
         F.col("found").cast("long"),

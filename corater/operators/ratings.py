@@ -147,50 +147,28 @@ def rating_profiles(ratings: DataFrame, by: str) -> DataFrame:
 
 def rating_quality_report(log: DataFrame, viewers: DataFrame, videos: DataFrame) -> DataFrame:
     """How many log rows (or keys) break each data rule; every rule is listed."""
+    valid = not_nan(F.col("rating"))
+    late = F.col("rated_at").isNotNull() & (
+        F.col("ingested_at") > F.col("rated_at") + F.expr("INTERVAL 24 HOURS")
+    )
     row_rules = log.agg(
         F.count_if(F.col("rating").isNull()).alias("null_rating"),
         F.count_if(F.isnan("rating")).alias("nan_rating"),
-        F.count_if(not_nan(F.col("rating")) & ((F.col("rating") < 1) | (F.col("rating") > 5))).alias(
-            "out_of_range"
-        ),
+        F.count_if(valid & ((F.col("rating") < 1) | (F.col("rating") > 5))).alias("out_of_range"),
         F.count_if(F.col("rated_at").isNull()).alias("null_rated_at"),
-        F.count_if(
-            F.col("rated_at").isNotNull()
-            & (F.col("ingested_at") > F.col("rated_at") + F.expr("INTERVAL 24 HOURS"))
-        ).alias("late"),
-    )
-    copies = (
-        log.groupBy(*log.columns)
-        .count()
-        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("exact_copy"))
-    )
-    repeated = (
-        log.groupBy(*KEY)
-        .count()
-        .agg(F.count_if(F.col("count") > 1).alias("repeated_key"))
-    )
-    unknown_user = log.join(viewers.select("user_id"), "user_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("unknown_user")
+        F.count_if(late).alias("late"),
     )
-    unknown_video = log.join(videos.select("video_id"), "video_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("unknown_video")
+    stacked = row_rules.selectExpr(
+        "stack(5, 'null_rating', null_rating, 'nan_rating', nan_rating, 'out_of_range', out_of_range, "
+        "'null_rated_at', null_rated_at, 'late', late) AS (rule, count)"
     )
-    # Each side is a one-row aggregate; joining them on a constant key keeps the
-    # report a single row without a cross join.
-    one_row = None
-    for part in (row_rules, copies, repeated, unknown_user, unknown_video):
-        part = part.withColumn("_k", F.lit(1))
-        one_row = part if one_row is None else one_row.join(part, "_k")
-    rules = [
-        "null_rating",
-        "nan_rating",
-        "out_of_range",
-        "exact_copy",
-        "repeated_key",
-        "unknown_user",
-        "unknown_video",
-        "null_rated_at",
-        "late",
-    ]
-    stacked = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in rules)
-    return one_row.selectExpr(f"stack({len(rules)}, {stacked}) AS (rule, count)")
+    key_rules = {
+        "exact_copy": log.groupBy(*log.columns).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))),
+        "repeated_key": log.groupBy(*KEY).count().agg(F.count_if(F.col("count") > 1)),
+        "unknown_user": log.join(viewers.select("user_id"), "user_id", "left_anti").agg(F.count(F.lit(1))),
+        "unknown_video": log.join(videos.select("video_id"), "video_id", "left_anti").agg(F.count(F.lit(1))),
+    }
+    for rule, part in key_rules.items():
+        row = part.select(F.lit(rule).alias("rule"), F.col(part.columns[0]).alias("count"))
+        stacked = stacked.unionByName(row)
+    return stacked.select("rule", F.col("count").cast("long"))
