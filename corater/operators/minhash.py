@@ -26,6 +26,7 @@ from corater.operators.pairs import (
     jaccard_of,
     one_row,
     pairs_within_groups,
+    thresholded_common_users,
 )
 
 
@@ -142,11 +143,12 @@ def jaccard_similar_items(
     interactions = distinct_interactions(ratings)
     sigs = minhash_signatures(interactions, family, num_hashes, seed)
     candidates = lsh_candidate_pairs(lsh_bands(sigs, bands), hot_rows=hot_rows)
-    return (
-        jaccard_scores(candidates, interactions)
-        .filter(F.col("similarity") >= F.lit(threshold))
-        .select("video_a", "video_b", "similarity")
-    )
+    scored = thresholded_common_users(candidates, interactions, threshold, hot_rows=hot_rows)
+    return scored.select(
+        "video_a",
+        "video_b",
+        jaccard_of(F.col("common"), F.col("raters_a"), F.col("raters_b")).alias("similarity"),
+    ).filter(F.col("similarity") >= F.lit(threshold))
 
 
 def jaccard_similar_exact(
