@@ -77,3 +77,29 @@ def test_minhash_handles_large_ids(spark):
     sig = minhash.minhash_signatures(df).first().signature
     expected = [min(((22 - p) * u + (20 - p)) % 2777 for u in (9_000_000_000_000_000_000, 100_000_000)) for p in range(20)]
     assert sig == expected
+
+
+def test_tiled_dense_cosine_matches_brute_force(spark):
+    import numpy as np
+
+    from corater.operators import cosine
+
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(6, 64))
+    rows = []
+    for vid in range(40):
+        vec = base[vid % 6] + rng.normal(scale=0.9, size=64)
+        rows.append((vid, [float(x) for x in vec.astype(np.float32)]))
+    rows += [(100, None), (101, [0.0] * 64), (102, [1.0] * 63), (103, [float("nan")] + [1.0] * 63)]
+    df = spark.createDataFrame(rows, "video_id bigint, embedding array<float>")
+    got = {(r.video_a, r.video_b): r.similarity for r in cosine.vector_similar_exact(df, 0.5, tile_rows=7).collect()}
+    vecs = {v: np.array(e, dtype=np.float32).astype(np.float64) for v, e in rows[:40]}
+    expected = {}
+    for a in vecs:
+        for b in vecs:
+            if a < b:
+                c = float(vecs[a] @ vecs[b] / (np.linalg.norm(vecs[a]) * np.linalg.norm(vecs[b])))
+                if c >= 0.5:
+                    expected[(a, b)] = c
+    assert set(got) == set(expected)
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
