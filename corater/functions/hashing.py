@@ -11,20 +11,20 @@ import random
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The small correlated MinHash family of the original similar-items job:
+# The small correlated MinHash family (modulus 2777):
 # hash k (k = 0..19) is ((k + 3) * u + (k + 1)) mod 2777, and minima are
 # prepended, so signature position p holds ((22 - p) * u + (20 - p)) mod 2777.
-REFERENCE_MODULUS = 2777
-REFERENCE_NUM_HASHES = 20
+SMALL_MODULUS = 2777
+SMALL_NUM_HASHES = 20
 
 # Modulus of the seeded family: the Mersenne prime 2^31 - 1.
 SEEDED_MODULUS = 2_147_483_647
 
 
-def reference_minhash_coefficients(num_hashes: int = REFERENCE_NUM_HASHES) -> list[tuple[int, int, int]]:
+def small_minhash_coefficients(num_hashes: int = SMALL_NUM_HASHES) -> list[tuple[int, int, int]]:
     """(a, b, m) of each signature position of the small correlated family."""
     return [
-        (num_hashes + 2 - p, num_hashes - p, REFERENCE_MODULUS) for p in range(num_hashes)
+        (num_hashes + 2 - p, num_hashes - p, SMALL_MODULUS) for p in range(num_hashes)
     ]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.hashing import (
     affine_hash,
-    reference_minhash_coefficients,
+    small_minhash_coefficients,
     seeded_minhash_coefficients,
 )
 from corater.operators.pairs import (
@@ -30,10 +30,10 @@ from corater.operators.pairs import (
 )
 
 
-def minhash_coefficients(family: str = "reference", num_hashes: int = 20, seed: int = 1):
-    """Hash coefficients of a MinHash family: ``"reference"`` or ``"seeded"``."""
-    if family == "reference":
-        return reference_minhash_coefficients(num_hashes)
+def minhash_coefficients(family: str = "small", num_hashes: int = 20, seed: int = 1):
+    """Hash coefficients of a MinHash family: ``"small"`` or ``"seeded"``."""
+    if family == "small":
+        return small_minhash_coefficients(num_hashes)
     if family == "seeded":
         return seeded_minhash_coefficients(num_hashes, seed)
     raise ValueError(f"unknown MinHash family {family!r}")
@@ -41,7 +41,7 @@ def minhash_coefficients(family: str = "reference", num_hashes: int = 20, seed:
 
 def minhash_signatures(
     interactions: DataFrame,
-    family: str = "reference",
+    family: str = "small",
     num_hashes: int = 20,
     seed: int = 1,
     item: str = "video_id",
@@ -135,7 +135,7 @@ def jaccard_similar_items(
     threshold: float = 0.5,
     num_hashes: int = 20,
     bands: int = 10,
-    family: str = "reference",
+    family: str = "small",
     seed: int = 1,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
@@ -238,7 +238,7 @@ def lsh_band_sweep(
     ratings: DataFrame,
     settings=BAND_SETTINGS,
     threshold: float = 0.5,
-    family: str = "reference",
+    family: str = "small",
     hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Candidates, verified finds and recall for several band layouts.

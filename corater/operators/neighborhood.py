@@ -13,8 +13,9 @@ nine decimals before they are ranked or used.
 Weight kinds:
 
 * ``"pearson"``: ``sum(xy) / (|x| * |y|)``, symmetric and within [-1, 1];
-* ``"scaled"``: ``(sum(xy) / |y|) * |x|``, the original jobs' unparenthesised
-  formula, i.e. the correlation times ``|x|^2`` of the target side.
+* ``"scaled"``: ``(sum(xy) / |y|) * |x|``, the unparenthesised variant, i.e.
+  the correlation times ``|x|^2`` of the target side (asymmetric, unbounded),
+  kept so that figures computed that way can be reproduced.
 """
 
 from __future__ import annotations

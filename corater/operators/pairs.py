@@ -258,9 +258,9 @@ def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
 def neighbor_edges(pairs: DataFrame, symmetric: bool = True) -> DataFrame:
     """Turn similar pairs into neighbour lists ``video_id -> neighbor_id``.
 
-    Symmetric edges run both ways. One-way edges reproduce the original job,
-    which gave each pair only to the video whose id is smaller as a decimal
-    string.
+    Symmetric edges run both ways. One-way edges give each pair only to the
+    video whose id is smaller as a decimal string (a variant kept so that
+    figures computed that way can be reproduced).
     """
     a, b, s = F.col("video_a"), F.col("video_b"), F.col("similarity")
     if symmetric:

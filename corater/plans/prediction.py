@@ -23,7 +23,7 @@ def lsh_edges_on_training(log: DataFrame, heldout: DataFrame, symmetric: bool) -
     train_rows = ratings.valid_ratings(log).join(
         heldout.select("user_id", "video_id"), ["user_id", "video_id"], "left_anti"
     )
-    similar = minhash.jaccard_similar_items(train_rows, threshold=0.5, family="reference")
+    similar = minhash.jaccard_similar_items(train_rows, threshold=0.5, family="small")
     return pairs.neighbor_edges(similar, symmetric=symmetric)
 
 

@@ -32,7 +32,7 @@ def video_rater_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def minhash_signatures(spark: SparkSession, root: str) -> DataFrame:
     """20-value MinHash signature of each video's rater set (small correlated family)."""
-    return minhash.minhash_signatures(_log(spark, root), family="reference")
+    return minhash.minhash_signatures(_log(spark, root), family="small")
 
 
 def lsh_band_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def jaccard_candidate_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def jaccard_lsh_similar_videos(spark: SparkSession, root: str) -> DataFrame:
     """MinHash LSH pairs with Jaccard >= 0.5 (small correlated family, 10 x 2 bands)."""
-    return minhash.jaccard_similar_items(_log(spark, root), threshold=0.5, family="reference")
+    return minhash.jaccard_similar_items(_log(spark, root), threshold=0.5, family="small")
 
 
 def jaccard_lsh_seeded_similar_videos(spark: SparkSession, root: str) -> DataFrame:

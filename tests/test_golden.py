@@ -61,7 +61,7 @@ def test_golden_predictions(spark, kind, weight):
         preds = neighborhood.item_based_predict(train, targets, weight=weight)
     else:
         train_rows = ratings.valid_ratings(log).join(heldout.select("user_id", "video_id"), ["user_id", "video_id"], "left_anti")
-        similar = minhash.jaccard_similar_items(train_rows, family="reference")
+        similar = minhash.jaccard_similar_items(train_rows, family="small")
         edges = pairs.neighbor_edges(similar, symmetric=(kind == "lsh_symmetric"))
         preds = neighborhood.item_based_predict(train, targets, weight=weight, edges=edges)
     assert _predictions(preds) == pytest.approx(EXPECTED[(kind, weight)], abs=1e-6)

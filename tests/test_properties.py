@@ -51,7 +51,7 @@ def test_salted_pairs_emit_each_pair_once(spark):
 def test_lsh_pairs_are_a_subset_of_exact(spark):
     rows = _random_interactions(2, density=0.5, hot_user=False)
     df = spark.createDataFrame([(u, i) for i, u in rows], "user_id bigint, video_id bigint")
-    for family in ("reference", "seeded"):
+    for family in ("small", "seeded"):
         lsh = {(r.video_a, r.video_b, round(r.similarity, 9)) for r in minhash.jaccard_similar_items(df, 0.3, family=family).collect()}
         exact = {(r.video_a, r.video_b, round(r.similarity, 9)) for r in minhash.jaccard_similar_exact(df, 0.3).collect()}
         assert lsh <= exact
