@@ -170,11 +170,6 @@ def video_pair_weights(train: DataFrame, needed: DataFrame, weight: str = "pears
     )
 
 
-def co_rated_video_correlations(train: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pearson weights (overall-mean centring) for given unordered video pairs."""
-    return video_pair_weights(train, pairs, "pearson")
-
-
 def user_neighbors(train: DataFrame, targets: DataFrame) -> DataFrame:
     """For each target (u, i): the other viewers v who rated i, with r(v, i)."""
     return (
