@@ -18,12 +18,17 @@ def _inputs(spark: SparkSession, root: str):
     return log, heldout, train, targets
 
 
-def lsh_edges_on_training(log: DataFrame, heldout: DataFrame, symmetric: bool) -> DataFrame:
+SEEDED_FAMILY_SEED = 7
+
+
+def lsh_edges_on_training(
+    log: DataFrame, heldout: DataFrame, symmetric: bool, family: str = "small", seed: int = SEEDED_FAMILY_SEED
+) -> DataFrame:
     """MinHash LSH neighbour edges computed on the training rows only."""
     train_rows = ratings.valid_ratings(log).join(
         heldout.select("user_id", "video_id"), ["user_id", "video_id"], "left_anti"
     )
-    similar = minhash.jaccard_similar_items(train_rows, threshold=0.5, family="small")
+    similar = minhash.jaccard_similar_items(train_rows, threshold=0.5, family=family, seed=seed)
     return pairs.neighbor_edges(similar, symmetric=symmetric)
 
 
@@ -64,6 +69,18 @@ def item_cf_lsh_predictions(spark: SparkSession, root: str) -> DataFrame:
     return neighborhood.item_based_predict(train, targets, k=3, weight="pearson", edges=edges)
 
 
+def item_cf_lsh_seeded_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Item-based predictions pruned by LSH edges from independently seeded MinHash.
+
+    The same job as :func:`item_cf_lsh_predictions` with the seeded hash family
+    in place of the small correlated one, to tell the effect of the hashes from
+    the effect of pruning.
+    """
+    log, heldout, train, targets = _inputs(spark, root)
+    edges = lsh_edges_on_training(log, heldout, symmetric=True, family="seeded")
+    return neighborhood.item_based_predict(train, targets, k=3, weight="pearson", edges=edges)
+
+
 def item_cf_lsh_predictions_reference(spark: SparkSession, root: str) -> DataFrame:
     """Item-based LSH predictions with one-way edges and the scaled weight."""
     log, heldout, train, targets = _inputs(spark, root)
@@ -198,7 +215,7 @@ preds AS (
 )"""
 
 
-def _item_cf_sql(weight: str, edges: str | None) -> str:
+def _item_cf_sql(weight: str, edges: str | None, coefficients=None) -> str:
     if weight == "pearson":
         raw = "sab / sqrt(saa * sbb)"
     else:
@@ -222,7 +239,7 @@ nb AS (
   WHERE v.rating IS NOT NULL AND NOT isnan(v.rating)
     AND NOT EXISTS (SELECT 1 FROM heldout_ratings h
                     WHERE h.user_id = v.user_id AND h.video_id = v.video_id)"""
-        lsh = "," + sql_common.minhash_bands_cte(source)
+        lsh = "," + sql_common.minhash_bands_cte(source, coefficients)
         nb = f"""
 edges AS ({edge_rows}),
 nb AS (
@@ -301,6 +318,9 @@ ITEM_CF_REPORT_SQL = _item_cf_sql("pearson", None) + sql_common.REPORT_SELECT
 ITEM_CF_LSH_PREDICTIONS_SQL = _item_cf_sql("pearson", "symmetric") + _PREDS
 ITEM_CF_LSH_REPORT_SQL = _item_cf_sql("pearson", "symmetric") + sql_common.REPORT_SELECT
 ITEM_CF_LSH_PREDICTIONS_REFERENCE_SQL = _item_cf_sql("scaled", "one_way") + _PREDS
+ITEM_CF_LSH_SEEDED_PREDICTIONS_SQL = (
+    _item_cf_sql("pearson", "symmetric", minhash.minhash_coefficients("seeded", 20, SEEDED_FAMILY_SEED)) + _PREDS
+)
 ITEM_CF_TOP_NEIGHBORS_SQL = (
     _item_cf_sql("pearson", None)
     + """

@@ -14,6 +14,10 @@ from corater.plans import sql_common
 from corater.sources.tables import read_table
 
 
+# Seed of the independently seeded MinHash family used by the seeded queries.
+SEEDED_FAMILY_SEED = 7
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "video_ratings")
 
@@ -67,7 +71,7 @@ def jaccard_lsh_similar_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def jaccard_lsh_seeded_similar_videos(spark: SparkSession, root: str) -> DataFrame:
     """MinHash LSH pairs with Jaccard >= 0.5 using independent seeded hashes."""
-    return minhash.jaccard_similar_items(_log(spark, root), threshold=0.5, family="seeded", seed=7)
+    return minhash.jaccard_similar_items(_log(spark, root), threshold=0.5, family="seeded", seed=SEEDED_FAMILY_SEED)
 
 
 def jaccard_similar_videos_exact(spark: SparkSession, root: str) -> DataFrame:

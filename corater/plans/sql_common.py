@@ -57,11 +57,16 @@ scored AS (
 )
 
 
-def minhash_bands_cte(source: str) -> str:
-    """MinHash signature positions and two-value bands over ``source`` raters."""
+def minhash_bands_cte(source: str, coefficients: list[tuple[int, int, int]] | None = None) -> str:
+    """MinHash signature positions and two-value bands over ``source`` raters.
+
+    ``coefficients`` are ``(a, b, m)`` per position; the default is the small
+    correlated family. Keys are reduced modulo m first, as in the Spark code.
+    """
+    coefficients = coefficients or [(22 - p, 20 - p, 2777) for p in range(20)]
     positions = ",\n    ".join(
-        f"min(((({22 - p})::BIGINT * user_id + {20 - p}) % 2777 + 2777) % 2777) AS h{p}"
-        for p in range(20)
+        f"min(((((user_id % {m}) + {m}) % {m}) * {a}::BIGINT + {b}) % {m}) AS h{p}"
+        for p, (a, b, m) in enumerate(coefficients)
     )
     bands = "\n  UNION ALL ".join(
         f"SELECT video_id, {j} AS band, h{2 * j} AS value_1, h{2 * j + 1} AS value_2 FROM sigs"
