@@ -121,16 +121,44 @@ def co_rating_counts(
     """Common users of every item pair with at least one, plus both item sizes.
 
     ``interactions`` must be distinct (item, user) rows. ``min_size_ratio``
-    drops pairs whose smaller size is below that fraction of the larger before
-    anything is shuffled for counting; it is exact for thresholded similarity
-    (Jaccard >= t needs a ratio >= t, cosine >= t needs a ratio >= t * t).
+    keeps only pairs whose smaller size is at least that fraction of the larger;
+    it is exact for thresholded similarity (Jaccard >= t needs a ratio >= t,
+    cosine >= t needs a ratio >= t * t). With a ratio, items are put in size
+    bands ``floor(log2(n) / k)``, the smallest ``k`` with ``2^k * ratio >= 1``;
+    two items can only qualify when their bands are equal or adjacent, so a
+    user's items are paired only within a band and with the next band, never
+    across the whole size range.
     """
     sizes = item_sizes(interactions, item)
     rows = interactions.join(sizes, item)
-    pairs = pairs_within_groups(rows, [user], item, carry=["n"], hot_rows=hot_rows)
-    if min_size_ratio is not None:
-        pairs = pairs.filter(
-            F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(float(min_size_ratio))
+    if min_size_ratio is None or not 0 < min_size_ratio < 1:
+        pairs = pairs_within_groups(rows, [user], item, carry=["n"], hot_rows=hot_rows)
+        if min_size_ratio is not None:
+            pairs = pairs.filter(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(float(min_size_ratio)))
+    else:
+        # Bands are powers of 2^k with 2^k * ratio >= 1, computed from the bit
+        # length of n, so qualifying sizes differ by at most one band exactly.
+        k = 1
+        while (2**k) * min_size_ratio < 1:
+            k += 1
+        bit_length = F.length(F.bin(F.col("n").cast("long")))
+        banded = rows.withColumn("_band", F.floor((bit_length - 1) / F.lit(k)).cast("int"))
+        same = pairs_within_groups(banded, [user, "_band"], item, carry=["n"], hot_rows=hot_rows)
+        lower = banded.select(user, "_band", F.col(item).alias("_i1"), F.col("n").alias("_n1"))
+        upper = banded.select(
+            user, (F.col("_band") - 1).alias("_band"), F.col(item).alias("_i2"), F.col("n").alias("_n2")
+        )
+        first = F.col("_i1") < F.col("_i2")
+        adjacent = lower.join(upper, [user, "_band"]).select(
+            F.when(first, F.col("_i1")).otherwise(F.col("_i2")).alias("item_a"),
+            F.when(first, F.col("_i2")).otherwise(F.col("_i1")).alias("item_b"),
+            F.when(first, F.col("_n1")).otherwise(F.col("_n2")).alias("n_a"),
+            F.when(first, F.col("_n2")).otherwise(F.col("_n1")).alias("n_b"),
+        )
+        pairs = (
+            same.select("item_a", "item_b", "n_a", "n_b")
+            .unionByName(adjacent)
+            .filter(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(float(min_size_ratio)))
         )
     return pairs.groupBy(
         F.col("item_a").alias("video_a"),

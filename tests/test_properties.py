@@ -103,3 +103,26 @@ def test_tiled_dense_cosine_matches_brute_force(spark):
                     expected[(a, b)] = c
     assert set(got) == set(expected)
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+
+
+@pytest.mark.parametrize("ratio,hot_rows", [(0.5, None), (0.25, 3), (0.8, 10_000)])
+def test_size_banded_counts_match_brute_force(spark, ratio, hot_rows):
+    rng = random.Random(11)
+    rows = set(_random_interactions(4, users=50, items=30, density=0.3))
+    rows |= {(i, u) for i in range(30, 34) for u in range(50) if rng.random() < 0.9}  # popular videos
+    rows = sorted(rows)
+    df = spark.createDataFrame(rows, "video_id bigint, user_id bigint")
+    got = {
+        (r.video_a, r.video_b): (r.common, r.raters_a, r.raters_b)
+        for r in pairs.co_rating_counts(df, min_size_ratio=ratio, hot_rows=hot_rows).collect()
+    }
+    expected = {k: v for k, v in _brute_common(rows).items() if min(v[1], v[2]) >= max(v[1], v[2]) * ratio}
+    assert got == expected
+
+
+def test_size_bands_keep_exact_ratio_boundaries(spark):
+    # Sizes 4 and 8, 8 and 16: ratio exactly 0.5, on power-of-two band edges.
+    rows = [(1, u) for u in range(4)] + [(2, u) for u in range(8)] + [(3, u) for u in range(16)]
+    df = spark.createDataFrame(rows, "video_id bigint, user_id bigint")
+    got = {(r.video_a, r.video_b) for r in pairs.co_rating_counts(df, min_size_ratio=0.5).collect()}
+    assert got == {(1, 2), (2, 3)}
