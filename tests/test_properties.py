@@ -126,3 +126,13 @@ def test_size_bands_keep_exact_ratio_boundaries(spark):
     df = spark.createDataFrame(rows, "video_id bigint, user_id bigint")
     got = {(r.video_a, r.video_b) for r in pairs.co_rating_counts(df, min_size_ratio=0.5).collect()}
     assert got == {(1, 2), (2, 3)}
+
+
+def test_lsh_candidates_same_with_salted_hot_buckets(spark, sf001):
+    from corater.sources.tables import read_table
+
+    log = read_table(spark, sf001, "video_ratings")
+    bands = minhash.lsh_bands(minhash.minhash_signatures(pairs.distinct_interactions(log)), 10).cache()
+    plain = {tuple(r) for r in minhash.lsh_candidate_pairs(bands, hot_rows=None).collect()}
+    salted = {tuple(r) for r in minhash.lsh_candidate_pairs(bands, hot_rows=3).collect()}
+    assert plain == salted and len(plain) > 0
