@@ -19,8 +19,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from corater.llm.common import stored, text_bytes, type_of
+from corater.llm.common import stored, text_bytes
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Words on either side of an entity that count as its context.
@@ -146,28 +147,28 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = max(at, end)
             clean.append("".join([*parts, text[at:]]))
             spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end in found])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS), pa.array(clean, pa.string())], ["id", "spans", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS), pa.array(clean, pa.string())], ["row", "spans", "text"])
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
-def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Find and replace personal data and the terms that disclose it.
 
-    Returns for every input row the id, ``spans`` (kind, start and end in code points;
-    patterns first, then terms) and the sanitised ``text``. Null counts as empty.
-    Repeated rows get equal results. Other columns are ignored.
+    Returns every input row with its text replaced by the sanitised one, and with
+    ``spans``: kind, start and end (code points of the old text), patterns first, then
+    terms. An input column of that name is replaced. A null text counts as empty, and
+    repeated rows get equal results.
     """
     terms = stored(disclosing_terms(docs, text_col), "terms")
     marks = terms_found(docs, terms, text_col).groupBy("text_key").agg(F.collect_list(F.struct("term", "disclosure")).alias("terms"))
-    rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
-    return (
-        rows.join(stored(marks, "marks"), "text_key", "left")
-        .select("id", "text", "terms")
-        .mapInArrow(_mark, f"id {type_of(docs, id_col)}, spans array<struct<kind string, start long, end long>>, text string")
-        .select(F.col("id").alias(id_col), "spans", "text")
-    )
+    others = [c for c in docs.columns if c not in (text_col, "spans")]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), text_bytes(text_col).alias("text"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
+    rows = rows.join(stored(marks, "marks"), "text_key", "left").select("row", "text", "terms")
+    result = StructType([rows.schema["row"], *StructType.fromDDL("spans array<struct<kind string, start long, end long>>, text string").fields])
+    found = rows.mapInArrow(_mark, result)
+    return found.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "spans"), "spans")
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
