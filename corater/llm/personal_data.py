@@ -109,14 +109,20 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     contexts = stored(texts.mapInArrow(_contexts, "entity long, context long, term string").distinct(), "contexts")
     entities = contexts.where("term IS NULL").groupBy("entity").agg(F.count("*").alias("entity_contexts"))
     pairs = contexts.where("term IS NOT NULL").groupBy("entity", "term").agg(F.count("*").alias("shared"))
-    pairs = stored(pairs.where(F.col("shared") >= MIN_CONTEXTS).join(entities, "entity"), "disclosures")
+    around = contexts.where("term IS NOT NULL").groupBy("term").agg(F.count_distinct("context").alias("term_contexts"))
+    rare = F.log(F.lit(float(max(docs.count(), 2))) / F.col("entity_contexts"))
+
+    def disclosure(uses):
+        """PMI / information content = log(P(entity | term) / P(entity)) / -log P(entity)."""
+        return F.when(rare > 0, 1 - F.log(F.greatest(uses, "shared") / F.col("shared")) / rare).otherwise(0.0)
+
+    # A term is used at least as often as it stands near any entity. That alone clears
+    # common words, so only the others are looked up in all texts.
+    pairs = pairs.where(F.col("shared") >= MIN_CONTEXTS).join(entities, "entity").join(around, "term")
+    pairs = stored(pairs.where(disclosure("term_contexts") >= GENERALISE_AT), "disclosures")
     candidates = stored(pairs.select("term").distinct(), "candidates")
     counts = stored(terms_found(docs, candidates, text_col), "found").groupBy("term").agg(F.count("*").alias("texts"))
-    total = docs.count()
-    # PMI / information content = log(P(entity | term) / P(entity)) / -log P(entity)
-    rare = F.log(F.lit(float(max(total, 2))) / F.col("entity_contexts"))
-    given = F.log(F.greatest("texts", "shared") / F.col("shared"))
-    judged = pairs.join(counts, "term").withColumn("disclosure", F.when(rare > 0, 1 - given / rare).otherwise(0.0))
+    judged = pairs.join(counts, "term").withColumn("disclosure", disclosure(F.greatest("texts", "term_contexts")))
     return judged.groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISE_AT)
 
 
