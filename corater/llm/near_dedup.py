@@ -39,6 +39,8 @@ BASE, LARGEST = 1.001, math.e**10
 MARGIN = 6
 #: Texts compared with one another in one task, and texts that all tiles of a group share.
 TILE, SHARED = 512, 8
+#: Most rows of three numbers that are sent to every executor, about 200 MB in memory.
+BROADCAST_ROWS = 5_000_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -209,9 +211,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with nothing. A null id comes after all others. Other columns are ignored.
     """
     key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), key.alias("text_key"), text_bytes(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), key.alias("text_key"), text_bytes(text_col).alias("text"))
     kind = type_of(docs, id_col)
-    sketches = stored(rows.mapInArrow(_sketches, f"id {kind}, row long, text_key long, size long, mark binary, levels binary"), "sketches")
+    numbered = rows.select("id", F.monotonically_increasing_id().alias("row"), "text_key", "text")
+    sketches = stored(numbered.mapInArrow(_sketches, f"id {kind}, row long, text_key long, size long, mark binary, levels binary"), "sketches")
 
     # Equal sets are one class from here on, under the number of one of their rows.
     classes = stored(sketches.where("size > 0").groupBy("mark").agg(F.min("row").alias("class")), "classes")
@@ -220,9 +223,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = bands.groupBy("band").agg(F.min("row").alias("hub"), F.count("*").alias("texts")).where("texts > 1")
     groups = connected_components(bands.join(hubs, "band").select(F.col("hub").alias("a"), F.col("row").alias("b")))
     groups = groups.select(F.col("node").alias("row"), F.col("label").alias("group"))
-    wanted = heads.join(groups, "row").select("row", F.col("id").alias("of"), F.col("text_key").alias("key"), "levels")
+    wanted = stored(heads.join(groups, "row").select("row", F.col("id").alias("of"), F.col("text_key").alias("key"), "levels"), "wanted")
+    texts = wanted.select("row", "of", "key")
+    if wanted.count() <= BROADCAST_ROWS:
+        texts = F.broadcast(texts)  # no need to shuffle all texts for a few
     same = (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("of"))
-    contents = stored(rows.select("id", "text_key", "text").join(wanted, same).select("row", "levels", "text").dropDuplicates(["row"]), "contents")
+    texts = rows.select("id", "text_key", "text").join(texts, same).select(texts["row"], "text").dropDuplicates(["row"])
+    contents = stored(texts.join(wanted.select("row", "levels"), "row"), "contents")
 
     # Deal each group to tiles; a few texts of a large group go to all of its tiles.
     sizes = groups.groupBy("group").agg(
