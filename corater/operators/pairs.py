@@ -21,6 +21,8 @@ from corater.session import materialize
 
 # Groups larger than this are salted over a grid of chunks.
 DEFAULT_HOT_ROWS = 5000
+#: Slack for limits that are products of rounded numbers.
+ROUNDING = 1 - 1e-9
 # The hot-group table is broadcast only up to this many rows; there are at most
 # total_rows / hot_rows hot groups, so the bound holds for any data size.
 BROADCAST_ROWS_LIMIT = 200_000
@@ -134,12 +136,12 @@ def co_rating_counts(
     if min_size_ratio is None or not 0 < min_size_ratio < 1:
         pairs = pairs_within_groups(rows, [user], item, carry=["n"], hot_rows=hot_rows)
         if min_size_ratio is not None:
-            pairs = pairs.filter(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(float(min_size_ratio)))
+            pairs = pairs.filter(sizes_qualify("n_a", "n_b", min_size_ratio))
     else:
         # Bands are powers of 2^k with 2^k * ratio >= 1, computed from the bit
         # length of n, so qualifying sizes differ by at most one band exactly.
         k = 1
-        while (2**k) * min_size_ratio < 1:
+        while (2**k) * min_size_ratio * ROUNDING < 1:
             k += 1
         bit_length = F.length(F.bin(F.col("n").cast("long")))
         banded = rows.withColumn("_band", F.floor((bit_length - 1) / F.lit(k)).cast("int"))
@@ -158,7 +160,7 @@ def co_rating_counts(
         pairs = (
             same.select("item_a", "item_b", "n_a", "n_b")
             .unionByName(adjacent)
-            .filter(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(float(min_size_ratio)))
+            .filter(sizes_qualify("n_a", "n_b", min_size_ratio))
         )
     return pairs.groupBy(
         F.col("item_a").alias("video_a"),
@@ -168,6 +170,15 @@ def co_rating_counts(
     ).agg(F.count(F.lit(1)).alias("common"))
 
 
+def sizes_qualify(n_a: str, n_b: str, min_size_ratio: float) -> Column:
+    """Whether the smaller size reaches its share of the larger one.
+
+    A little slack keeps pairs exactly at the limit, which a rounded product may
+    miss; the similarity itself is tested exactly later.
+    """
+    return F.least(n_a, n_b) >= F.greatest(n_a, n_b) * F.lit(min_size_ratio * ROUNDING)
+
+
 def jaccard_of(common: Column, n_a: Column, n_b: Column) -> Column:
     return common.cast("double") / (n_a + n_b - common).cast("double")
 
@@ -234,15 +245,13 @@ def thresholded_common_users(
         .join(sizes.select(F.col(item).alias("video_a"), F.col("n").alias("_na")), "video_a")
         .join(sizes.select(F.col(item).alias("video_b"), F.col("n").alias("_nb")), "video_b")
     )
+    priced = priced.filter(sizes_qualify("_na", "_nb", min_size_ratio))
     pairs = priced.select("video_a", "video_b")
     walk_cost = priced.agg(F.sum(F.least("_na", "_nb"))).first()[0] or 0
     pair_cost = interactions.groupBy(user).count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
     if walk_cost <= pair_cost:
         found = common_users(pairs, interactions, item, user)
-        return found.filter(
-            (F.col("common") > 0)
-            & (F.least("raters_a", "raters_b") >= F.greatest("raters_a", "raters_b") * F.lit(float(min_size_ratio)))
-        )
+        return found.filter(F.col("common") > 0)
     counts = co_rating_counts(interactions, min_size_ratio, item, user, hot_rows)
     return counts.join(pairs.select("video_a", "video_b"), ["video_a", "video_b"], "left_semi").select(
         "video_a", "video_b", "raters_a", "raters_b", "common"
