@@ -334,6 +334,12 @@ def item_top_neighbors(train: DataFrame, targets: DataFrame, k: int = 3, weight:
     )
 
 
+def limit_predictions(predictions: DataFrame, lo: float = 1.0, hi: float = 5.0) -> DataFrame:
+    """Predictions moved into the range from ``lo`` to ``hi``; null stays null."""
+    limited = F.when(F.col("prediction") < lo, lo).when(F.col("prediction") > hi, hi).otherwise(F.col("prediction"))
+    return predictions.withColumn("prediction", limited)
+
+
 def user_mean_predict(train: DataFrame, targets: DataFrame) -> DataFrame:
     """Baseline: each target predicted by the viewer's mean training rating."""
     means = rating_means(train, "user_id")

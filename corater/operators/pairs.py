@@ -292,6 +292,26 @@ def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def audit_pairs(found: DataFrame, truth: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Every pair that is found, true or both, with its Jaccard similarity and ``outcome``.
+
+    ``found`` has ``video_a, video_b, similarity``; both inputs hold distinct pairs,
+    smaller id first. True pairs that were not found are scored here, with 0 for
+    videos without common users.
+    """
+    found, keys = materialize(found), ["video_a", "video_b"]
+    marked = found.join(truth.select(*keys, F.lit("true_positive").alias("outcome")), keys, "left")
+    hits = marked.select(*keys, "similarity", F.coalesce("outcome", F.lit("false_positive")).alias("outcome"))
+    missed = truth.select(*keys).join(found, keys, "left_anti")
+    scored = common_users(missed, interactions).select(
+        *keys, jaccard_of(F.col("common"), F.col("raters_a"), F.col("raters_b")).alias("similarity")
+    )
+    misses = missed.join(scored, keys, "left").select(
+        *keys, F.coalesce("similarity", F.lit(0.0)).alias("similarity"), F.lit("false_negative").alias("outcome")
+    )
+    return hits.unionByName(misses)
+
+
 def neighbor_edges(pairs: DataFrame, symmetric: bool = True) -> DataFrame:
     """Turn similar pairs into neighbour lists ``video_id -> neighbor_id``.
 

@@ -44,6 +44,11 @@ def user_cf_predictions_scaled(spark: SparkSession, root: str) -> DataFrame:
     return neighborhood.user_based_predict(train, targets, weight="scaled")
 
 
+def user_cf_predictions_clipped(spark: SparkSession, root: str) -> DataFrame:
+    """User-based predictions limited to the range of 1 to 5 stars."""
+    return neighborhood.limit_predictions(user_cf_predictions(spark, root))
+
+
 def user_cf_predictions_top20(spark: SparkSession, root: str) -> DataFrame:
     """User-based predictions from each target's 20 highest-weighted neighbours."""
     _, _, train, targets = _inputs(spark, root)
@@ -297,6 +302,12 @@ SELECT t.user_id, t.video_id, u.mean AS prediction
 FROM targets t LEFT JOIN ustats u USING (user_id)"""
 
 USER_CF_PREDICTIONS_SQL = _user_cf_sql("pearson", None) + _PREDS
+USER_CF_PREDICTIONS_CLIPPED_SQL = (
+    _user_cf_sql("pearson", None)
+    + """
+SELECT user_id, video_id, CASE WHEN prediction < 1 THEN 1 WHEN prediction > 5 THEN 5 ELSE prediction END AS prediction
+FROM preds"""
+)
 USER_CF_PREDICTIONS_SCALED_SQL = _user_cf_sql("scaled", None) + _PREDS
 USER_CF_PREDICTIONS_TOP20_SQL = _user_cf_sql("pearson", 20) + _PREDS
 USER_CF_REPORT_SQL = _user_cf_sql("pearson", None) + sql_common.REPORT_SELECT

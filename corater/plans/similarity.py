@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.operators import cosine, minhash, pairs, ratings
+from corater.operators import components, cosine, minhash, pairs, ratings
 from corater.plans import sql_common
 from corater.sources.tables import read_table
 
@@ -103,6 +103,19 @@ def editor_pair_precision_recall(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def similar_videos_truth_audit(spark: SparkSession, root: str) -> DataFrame:
+    """MinHash similar pairs beside the editors' curated pairs: hits, extras and misses."""
+    interactions = pairs.distinct_interactions(_log(spark, root))
+    return pairs.audit_pairs(jaccard_lsh_similar_videos(spark, root), editor_pairs_distinct(spark, root), interactions)
+
+
+def related_video_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Families of videos joined by chains of links from raters, content or editors."""
+    sources = (jaccard_similar_videos_exact, vector_similar_videos_exact, editor_pairs_distinct)
+    raters, content, editors = (source(spark, root).select("video_a", "video_b") for source in sources)
+    return components.linked_groups(raters.unionByName(content).unionByName(editors))
+
+
 def lsh_neighbor_edges(spark: SparkSession, root: str) -> DataFrame:
     """Symmetric neighbour lists from MinHash pairs found on the training set."""
     similar = minhash.jaccard_similar_items(_training_log(spark, root), threshold=0.5)
@@ -192,6 +205,21 @@ SELECT found, truth, tp, CASE WHEN found > 0 THEN tp / found END AS precision,
        CASE WHEN truth > 0 THEN tp / truth END AS recall
 FROM c"""
 
+SIMILAR_VIDEOS_TRUTH_AUDIT_SQL = f"""
+WITH {sql_common.CORATED_CTE}, {sql_common.minhash_bands_cte(_ALL_RATERS)},
+truth AS (
+  SELECT DISTINCT least(video_a, video_b) AS video_a, greatest(video_a, video_b) AS video_b
+  FROM editor_pairs WHERE video_a <> video_b
+),
+judged AS (
+  SELECT video_a, video_b,
+         CASE WHEN t.video_a IS NULL THEN 'false_positive' WHEN f.video_a IS NULL THEN 'false_negative'
+              ELSE 'true_positive' END AS outcome
+  FROM lsh_pairs f FULL JOIN truth t USING (video_a, video_b)
+)
+SELECT video_a, video_b, coalesce(s.jaccard, 0.0) AS similarity, outcome
+FROM judged LEFT JOIN scored s USING (video_a, video_b)"""
+
 LSH_NEIGHBOR_EDGES_SQL = f"""
 WITH {sql_common.minhash_bands_cte('''SELECT DISTINCT v.video_id, v.user_id FROM video_ratings v
   WHERE v.rating IS NOT NULL AND NOT isnan(v.rating)
