@@ -1,38 +1,13 @@
-"""Connected components of a graph given as a table of edges."""
+"""Connected components whose steps are kept as tables in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from corater.llm.common import stored
+from corater.operators import components
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of ``edges`` (columns ``a`` and ``b``) by component.
-
-    Returns ``node`` and ``label``; two nodes have equal labels exactly if a path joins
-    them. In every step each node moves to the neighbour that comes first in a new
-    random order, and edges are redrawn between the places reached. Long paths and
-    large stars alike shrink by a constant factor, so steps grow with the logarithm
-    of the graph.
-    """
-    edges = stored(edges.where("a <> b").distinct(), "edges")
-    labels, step = None, 0
-    while True:
-        ranked = {end: F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in ("a", "b")}
-        both = edges.select("a", "b").unionAll(edges.select("b", "a"))
-        moves = both.groupBy("a").agg(F.min(ranked["b"]).alias("first"))
-        moves = moves.select(F.col("a").alias("at"), F.least("first", ranked["a"])["node"].alias("to"))
-        moves = stored(moves, "moves")
-        if labels is None:
-            labels = moves.select(F.col("at").alias("node"), F.col("to").alias("label"))
-        else:
-            labels = labels.join(moves, labels["label"] == moves["at"], "left").select("node", F.coalesce("to", "label").alias("label"))
-            labels = stored(labels, "labels")
-        for end in ("a", "b"):
-            edges = edges.join(moves.withColumnRenamed("at", end), end).drop(end).withColumnRenamed("to", end)
-        edges = stored(edges.where("a <> b").select("a", "b").distinct(), "edges")
-        if edges.isEmpty():
-            return labels
-        step += 1
+    """Label the nodes of ``edges`` (columns ``a`` and ``b``): ``node`` and ``label``."""
+    return components.connected_components(edges, keep=lambda step: stored(step, "components"))
