@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import WEIGHT_DECIMALS, near_zero
+from corater.operators.pairs import pairs_within_groups
 from corater.operators.ratings import rating_means
 
 WEIGHTS = ("pearson", "scaled")
@@ -122,6 +123,43 @@ def user_pair_weights(train: DataFrame, needed: DataFrame, weight: str = "pearso
     )
 
 
+def _video_deviations(train: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each rating as ``d = n_v * r - total_v``, with its video's count ``n``."""
+    return train.join(stats, "video_id").select(
+        "video_id", "user_id", "n", (F.col("n") * F.col("rating") - F.col("total")).alias("d")
+    )
+
+
+def _centred_video_weights(sums: DataFrame, weight: str) -> DataFrame:
+    """Weights ``a, b, n, weight`` from the sums of products of deviations and both videos' counts."""
+    # A deviation below 1e-6 stars per rating is rounding noise of averaged keys.
+    tiny = F.lit(1e-12)
+    degenerate = (F.col("saa") <= tiny * F.col("n_target") * F.col("n_target")) | (
+        F.col("sbb") <= tiny * F.col("n_other") * F.col("n_other")
+    )
+    if weight == "pearson":
+        raw = F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))
+    else:
+        nt = F.col("n_target").cast("double")
+        raw = F.col("sab") * F.sqrt(F.col("saa")) / (nt * nt * F.sqrt(F.col("sbb")))
+    return sums.select("a", "b", "n", F.when(degenerate, F.lit(0.0)).otherwise(_finish_weight(raw)).alias("weight"))
+
+
+def co_rated_video_weights(train: DataFrame) -> DataFrame:
+    """Correlation of every pair of videos with a common viewer, found and weighed in one join."""
+    deviations = _video_deviations(train, rating_means(train, "video_id").select("video_id", "n", "total"))
+    rows = pairs_within_groups(deviations, ["user_id"], "video_id", carry=["d", "n"])
+    sums = rows.groupBy(
+        F.col("item_a").alias("a"), F.col("item_b").alias("b"), F.col("n_a").alias("n_target"), F.col("n_b").alias("n_other")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("d_a") * F.col("d_b")).alias("sab"),
+        F.sum(F.col("d_a") * F.col("d_a")).alias("saa"),
+        F.sum(F.col("d_b") * F.col("d_b")).alias("sbb"),
+    )
+    return _centred_video_weights(sums, "pearson").withColumnsRenamed({"a": "video_a", "b": "video_b"})
+
+
 def video_pair_weights(train: DataFrame, needed: DataFrame, weight: str = "pearson") -> DataFrame:
     """Weights of video pairs ``video_a, video_b``, centred on overall means.
 
@@ -133,9 +171,7 @@ def video_pair_weights(train: DataFrame, needed: DataFrame, weight: str = "pears
     _check_weight(weight)
     pairs = needed.select(F.col("video_a").alias("a"), F.col("video_b").alias("b")).distinct()
     stats = rating_means(train, "video_id").select("video_id", "n", "total")
-    dev = train.join(stats, "video_id").select(
-        "video_id", "user_id", (F.col("n") * F.col("rating") - F.col("total")).alias("d")
-    )
+    dev = _video_deviations(train, stats)
     walk = _oriented_walk(pairs, dev, "video_id", "user_id", stats.select("video_id", "n"), "d")
     sums = walk.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n"),
@@ -146,19 +182,7 @@ def video_pair_weights(train: DataFrame, needed: DataFrame, weight: str = "pears
     sums = sums.join(
         stats.select(F.col("video_id").alias("a"), F.col("n").alias("n_target")), "a"
     ).join(stats.select(F.col("video_id").alias("b"), F.col("n").alias("n_other")), "b")
-    # A deviation below 1e-6 stars per rating is rounding noise of averaged keys.
-    tiny = F.lit(1e-12)
-    degenerate = (F.col("saa") <= tiny * F.col("n_target") * F.col("n_target")) | (
-        F.col("sbb") <= tiny * F.col("n_other") * F.col("n_other")
-    )
-    if weight == "pearson":
-        raw = F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))
-    else:
-        nt = F.col("n_target").cast("double")
-        raw = F.col("sab") * F.sqrt(F.col("saa")) / (nt * nt * F.sqrt(F.col("sbb")))
-    weights = sums.select(
-        "a", "b", "n", F.when(degenerate, F.lit(0.0)).otherwise(_finish_weight(raw)).alias("weight")
-    )
+    weights = _centred_video_weights(sums, weight)
     return (
         pairs.join(weights, ["a", "b"], "left")
         .select(

@@ -120,8 +120,7 @@ def video_pair_correlations(spark: SparkSession, root: str) -> DataFrame:
     clean = ratings.clean_ratings(read_table(spark, root, "video_ratings")).select(
         "user_id", "video_id", "rating"
     )
-    corated = pairs.co_rating_counts(pairs.distinct_interactions(clean)).select("video_a", "video_b")
-    return neighborhood.video_pair_weights(clean, corated, "pearson")
+    return neighborhood.co_rated_video_weights(clean)
 
 
 def prediction_errors(spark: SparkSession, root: str) -> DataFrame:
