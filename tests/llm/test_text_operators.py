@@ -185,7 +185,7 @@ def test_sampled_segmentations():
     lattice = subword_sampling.Lattice(subword_sampling.default_model())
     weight, first = collections.defaultdict(float), collections.Counter()
     for n in range(4000):
-        drawn = subword_sampling.sample(lattice, "to be", 3, str(n))
+        drawn = [(ids.tolist(), *rest) for ids, *rest in subword_sampling.sample(lattice, lattice.starts(["to be"])[0], 3, str(n))]
         assert len({tuple(ids) for ids, _, _ in drawn}) == 3
         assert all(lattice.model.decode(ids) == "to be" for ids, _, _ in drawn)
         first[tuple(drawn[0][0])] += 1 / 4000
@@ -195,11 +195,29 @@ def test_sampled_segmentations():
         assert abs(weight[ids] - share) < 0.03
 
 
+def test_sampled_documents_decode_to_their_texts(docs, plain):
+    model = subword_sampling.default_model()
+    drawn = subword_sampling.sample_segmentations(docs, model, ["doc_id"])
+    rows = subword_sampling.decode(drawn.withColumn("pieces", F.array_join("ids", " ")), model).collect()
+    found = collections.Counter((r.doc_id, r.text.encode()) for r in rows if r.sample == 0)
+    assert found == collections.Counter(plain)
+    texts, pieces = dict(plain), collections.defaultdict(set)
+    assert all(r.text.encode() == texts[r.doc_id] for r in rows)
+    for r in rows:
+        pieces[r.doc_id, r.sample].add(r.pieces)
+    assert all(len(p) == 1 for p in pieces.values())  # a repeated row has equal samples
+    of_doc = collections.defaultdict(list)
+    for (doc, _), p in pieces.items():
+        of_doc[doc] += p
+    assert all(len(p) == len(set(p)) for p in of_doc.values())
+
+
 def test_empty_tables(docs, spark):
     none = docs.where(F.lit(False))
     path = tokens.default_tokenizer()
     for result in (
         exact_dedup.exact_duplicates(none), line_dedup.drop_common_lines(none), near_dedup.near_duplicates(none), quality.quality_verdicts(none),
         personal_data.sanitise(none), tokens.token_counts(none, path), packing.pack(packing.token_pieces(none, path)),
+        subword_sampling.sample_segmentations(none, subword_sampling.default_model(), ["doc_id"]),
     ):
         assert result.count() == 0
