@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,8 @@ CONTEXT_WORDS = 10
 MIN_CONTEXTS = 3
 #: Shares of an entity's information from which a term is generalised, or removed.
 GENERALISE_AT, REMOVE_AT = 0.75, 0.95
+#: Flags in the filter that finds candidate terms in texts; a multiple of eight.
+FILTER_SIZE = 1 << 22
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -74,32 +79,95 @@ def _number(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each mention of an entity, the terms around it and a mark of the context.
+@lru_cache(1 << 16)
+def _word_number(word: str) -> int:
+    return _number(word)
 
-    The mark is made of the context's two smallest word hashes, so that edited copies
-    of a text mostly count as one context.
-    """
+
+def _blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with blanks in place of ``spans``."""
+    parts, at = [], 0
+    for start, end in sorted(span[1:] for span in spans):
+        parts += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def _around(text: str, start: int, end: int) -> str:
+    """The words on either side of a place in the text."""
     reach = 40 * CONTEXT_WORDS  # characters; words beyond are cut off
+    return " ".join(text[max(0, start - reach) : start].split()[-CONTEXT_WORDS:] + text[end : end + reach].split()[:CONTEXT_WORDS])
+
+
+def _context_mark(near: str) -> int:
+    """A mark made of the context's two smallest word hashes, so that edited copies of a text mostly count as one context."""
+    return _number(*map(str, sorted(map(_word_number, set(near.split())))[:2]))
+
+
+def _mentions(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, list[str]]]:
+    """For each mention of an entity, its number, the mark of its context and the terms there."""
+    for _, start, end in spans:
+        near = _around(text, start, end)
+        near = _blanked(near, base_spans(near))
+        yield _number(text[start:end]), _context_mark(near), sorted(set(_WORD.findall(near)))
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each mention of an entity, the terms around it and a mark of the context."""
     for batch in batches:
         entities, marks, terms = [], [], []
         for raw in batch.column(0).to_pylist():
             text = raw.decode("utf-8", "replace")
-            spans = base_spans(text)
-            for _, start, end in spans:
-                sides = text[max(0, start - reach) : start].split()[-CONTEXT_WORDS:] + text[end : end + reach].split()[:CONTEXT_WORDS]
-                near = " ".join(sides)
-                for _, other, to in base_spans(near)[::-1]:
-                    near = near[:other] + " " * (to - other) + near[to:]
-                found = sorted(set(_WORD.findall(near)))
-                mark = _number(*map(str, sorted(_number(word) for word in set(near.split()))[:2]))
-                entity = _number(text[start:end])
+            for entity, mark, found in _mentions(text, base_spans(text)):
                 entities += [entity] * (len(found) + 1)
                 marks += [mark] * (len(found) + 1)
                 terms += [None, *found]
         yield pa.RecordBatch.from_arrays([pa.array(entities, pa.int64()), pa.array(marks, pa.int64()), pa.array(terms, pa.string())], ["entity", "context", "term"])
 
 
+def _filter(terms: DataFrame) -> bytes:
+    """Flags by checksum that rule out most words other than ``terms``; their size is fixed."""
+    flags = np.zeros(FILTER_SIZE, bool)
+    flags[terms.select((F.crc32(F.col("term").cast("binary")) % FILTER_SIZE).alias("flag")).distinct().toArrow()["flag"].to_numpy()] = True
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
+def _uses(flags: bytes):
+    """The contexts in which each text uses the words that pass the filter ``flags``.
+
+    Near entities these are the entities' contexts. A text that has a word only
+    elsewhere uses it in one context, the one with the smallest mark.
+    """
+
+    def passes(word: str) -> int:
+        at = zlib.crc32(word.encode()) % FILTER_SIZE
+        return flags[at >> 3] >> (at & 7) & 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = set()
+            for raw in batch.column(0).to_pylist():
+                text = raw.decode("utf-8", "replace")
+                terms = set(filter(passes, set(_WORD.findall(text))))
+                if not terms:
+                    continue
+                spans = base_spans(text)
+                near = {(term, mark) for _, mark, found in _mentions(text, spans) for term in terms.intersection(found)}
+                uses |= near
+                terms -= {term for term, _ in near}
+                apart: dict[str, int] = {}
+                if terms:
+                    text = _blanked(text, spans)
+                    for m in _WORD.finditer(text):
+                        if m[0] in terms:
+                            mark = _context_mark(_around(text, *m.span()))
+                            apart[m[0]] = min(mark, apart.get(m[0], mark))
+                uses |= set(apart.items())
+            yield pa.RecordBatch.from_arrays([pa.array([u[0] for u in uses], pa.string()), pa.array([u[1] for u in uses], pa.int64())], ["term", "context"])
+
+    return run
+
+
 def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Terms of the corpus with ``disclosure``, the largest share of an entity's information they give.
 
@@ -120,9 +188,9 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # common words, so only the others are looked up in all texts.
     pairs = pairs.where(F.col("shared") >= MIN_CONTEXTS).join(entities, "entity").join(around, "term")
     pairs = stored(pairs.where(disclosure("term_contexts") >= GENERALISE_AT), "disclosures")
-    candidates = stored(pairs.select("term").distinct(), "candidates")
-    counts = stored(terms_found(docs, candidates, text_col), "found").groupBy("term").agg(F.count("*").alias("texts"))
-    judged = pairs.join(counts, "term").withColumn("disclosure", disclosure(F.greatest("texts", "term_contexts")))
+    # Counted like the shared uses: a group of edited copies is about one context.
+    uses = texts.mapInArrow(_uses(_filter(pairs)), "term string, context long").distinct().groupBy("term").agg(F.count("*").alias("uses"))
+    judged = pairs.join(uses, "term").withColumn("disclosure", disclosure(F.col("uses")))
     return judged.groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISE_AT)
 
 

@@ -149,6 +149,25 @@ def test_terms_that_disclose_a_person(spark):
     assert found[99].text == ""
 
 
+@pytest.mark.parametrize("copies", ["edited", "shared passage"])
+def test_copies_do_not_hide_a_disclosing_term(spark, copies):
+    """The name and the address are made up, and so are the copies of the text that holds them."""
+    random = np.random.default_rng(11)
+    words = ["".join(random.choice(list("abdeilnorst"), 7)) for _ in range(3000)]
+    passages = [[*random.choice(words, 12), "Zorvath", "ann@example.org", *random.choice(words, 12)] for _ in range(5)]
+    rows = [" ".join(p) for p in passages]
+    for n in range(150):
+        if copies == "edited":
+            rows.append(" ".join([*passages[0], f"edit{n}"]))
+        else:
+            rows.append(" ".join([*random.choice(words, 30), *passages[0], *random.choice(words, 30)]))
+    rows += [" ".join([*random.choice(words, 30), "plainly"]) for _ in range(400)]
+    found = personal_data.sanitise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert not [r.doc_id for r in found if "Zorvath" in r.text]
+    assert sum("plainly" in r.text for r in found) == 400
+
+
 @pytest.mark.parametrize("text", ["a@b.c@d.e x@y.", "1.2.3.4.5.6.7.8 256.1.1.1", "4111 1111 1111 1111 +1 (202) 555-0100", "a" * 300_000 + "@", "1" * 300_000])
 def test_patterns(text):
     """Numbers and addresses are made up."""
