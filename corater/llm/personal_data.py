@@ -41,7 +41,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = regex.compile(r"\p{L}{3,}")
+_WORD = regex.compile(r"[\p{L}\p{N}]{2,}")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -197,7 +197,7 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def terms_found(docs: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """Which distinct texts (``text_key``) hold which of ``terms``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(F.split(text, r"\P{L}+"))).alias("term"))
+    words = docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+"))).alias("term"))
     return words.join(terms, "term").dropDuplicates(["text_key", "term"])
 
 

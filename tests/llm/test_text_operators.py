@@ -149,6 +149,15 @@ def test_terms_that_disclose_a_person(spark):
     assert found[99].text == ""
 
 
+def test_short_names_and_numbers_disclose_a_person(spark):
+    """The names, the number and the address are made up."""
+    words = [w for t in texts()[:14] for w in t.replace(".", "").split()]
+    rows = [(n, " ".join([*words[n * 40 : n * 40 + 25], "Qo jdoe42 770413 ann@example.org" if n < 5 else "", *words[n * 40 + 25 : n * 40 + 40]])) for n in range(25)]
+    rows.append((25, "Qo and jdoe42 have the number 770413"))
+    found = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not [r.doc_id for r in found for term in ("Qo", "doe", "42", "770413") if term in r.text]
+
+
 @pytest.mark.parametrize("copies", ["edited", "shared passage"])
 def test_copies_do_not_hide_a_disclosing_term(spark, copies):
     """The name and the address are made up, and so are the copies of the text that holds them."""
