@@ -2,9 +2,9 @@
 
 Besides two fixed limits, a text is judged by how far its statistics lie from what
 is usual for its language and source. The usual values are a minimum-covariance-
-determinant estimate: the mean and covariance of the most concentrated three
-quarters of a group, found by repeated concentration steps, so junk cannot shift
-them. Everything is a plan of built-in functions and grouped aggregates.
+determinant estimate: the mean and covariance of the most concentrated half of a
+group, found by repeated concentration steps, so junk cannot shift them while it
+is the smaller part. Everything is a plan of built-in functions and grouped aggregates.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
 #: Part of each group that the estimate rests on.
-CORE = 0.75
+CORE = 0.5
 #: Makes the core's covariance match that of a whole normal sample:
-#: CORE / P(chi-square with 5 degrees <= upper quartile of chi-square with 3).
-CORE_SCALE = 1.61
+#: CORE / P(chi-square with 5 degrees <= median of chi-square with 3).
+CORE_SCALE = 2.46
 CONCENTRATION_STEPS = 3
 #: Mahalanobis distance beyond which a text is rejected.
 MAX_DISTANCE = 6.0

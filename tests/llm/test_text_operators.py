@@ -138,6 +138,15 @@ def test_quality_rejects_junk_only(spark):
     assert {r.doc_id for r in rows if r.base_failed} == {3, 200}
 
 
+def test_quality_rejects_junk_that_is_common(spark):
+    """Invented words; in two of five texts a quarter of the characters are symbols, put there for this test."""
+    random = np.random.default_rng(7)
+    words = ["".join(random.choice(list("abdeilnorst"), random.integers(3, 10))) for _ in range(900)]
+    rows = [(n, " ".join(w + "#" * round(len(w) / 3) if n < 40 else w for w in random.choice(words, 120)), "en", "s") for n in range(100)]
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(40))
+
+
 def test_terms_that_disclose_a_person(spark):
     """The name and the address are made up."""
     words = [w for t in texts()[:14] for w in t.replace(".", "").split()]
