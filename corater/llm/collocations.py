@@ -30,7 +30,9 @@ SAMPLE, SAMPLE_COUNT = 1 / 16, 2
 #: Bits of the map of proposed phrases (16 MB).
 MAP_BITS = 1 << 27
 #: Bytes of text whose phrases are counted together before they are shuffled.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
+#: Most rows in a batch that a task returns.
+BATCH_ROWS = 50_000
 
 #: Everything that ends a piece of text becomes a full stop, which no word can hold.
 _ENDS = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
@@ -92,9 +94,9 @@ def _phrase_counts(lang: str, texts: list[bytes], longest: int, bits: np.ndarray
                 key = np.unique(key, return_inverse=True)[1]
             key = key * len(known) + codes[at + word]
         _, places, counts = np.unique(key, return_index=True, return_counts=True)
-        for some in range(0, len(places), 1_000_000):
-            start = at[places[some : some + 1_000_000]]
-            yield rows(size, pc.binary_join_element_wise(*(known.take(pa.array(codes[start + word])) for word in range(size)), b" "), counts[some : some + 1_000_000])
+        for some in range(0, len(places), BATCH_ROWS):
+            start = at[places[some : some + BATCH_ROWS]]
+            yield rows(size, pc.binary_join_element_wise(*(known.take(pa.array(codes[start + word])) for word in range(size)), b" "), counts[some : some + BATCH_ROWS])
         inside = inside[:-1] & inside[1:]
         hashes = _extended(hashes[:-1], each[size - 1 :])
 

@@ -38,13 +38,14 @@ def default_tokenizer() -> str:
 
 def pieces(text: str) -> list[str]:
     """Cut a text where no token can span; the parts join to the whole text."""
-    if "\0" not in text and len(text.split()) == text.count(" ") + text.count("\n") + 1:
-        # Only single blanks and line ends between words: cut before each.
+    flat = text.replace("\n", " ")
+    if "\0" not in text and " ".join(text.split()) in (flat, flat[1:]):
+        # The only white space is single blanks and line ends before words: cut before each.
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
     return _CUT.split(text)
 
 
-def _byte_level_ranks(path: str) -> dict[bytes, int] | None:
+def byte_level_ranks(path: str) -> dict[bytes, int] | None:
     """Merge ranks of a plain byte-level BPE file, or None if it is anything else."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -62,9 +63,12 @@ def _byte_level_ranks(path: str) -> dict[bytes, int] | None:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, remembering each piece's ids as 32-bit words."""
+    """Encodes texts piece by piece, remembering each piece's ids as 32-bit words.
 
-    def __init__(self, path: str):
+    Without ``special``, the names of special tokens inside texts are plain text.
+    """
+
+    def __init__(self, path: str, special: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._cut: Callable[[str], list[str]] = pieces
         self._merge: Callable[[str], list[int]] | None = None
@@ -78,8 +82,9 @@ class PieceEncoder:
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_file(path)
+            tokenizer.encode_special_tokens = not special
             self._encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            if ranks := _byte_level_ranks(path):
+            if ranks := byte_level_ranks(path):
                 import tiktoken
 
                 self._merge = tiktoken.Encoding("pieces", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
