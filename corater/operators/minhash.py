@@ -143,6 +143,13 @@ def jaccard_similar_items(
     interactions = distinct_interactions(ratings)
     sigs = minhash_signatures(interactions, family, num_hashes, seed)
     candidates = lsh_candidate_pairs(lsh_bands(sigs, bands), hot_rows=hot_rows)
+    return jaccard_at_least(candidates, interactions, threshold, hot_rows)
+
+
+def jaccard_at_least(
+    candidates: DataFrame, interactions: DataFrame, threshold: float, hot_rows: int | None = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Candidate pairs whose exact Jaccard similarity reaches ``threshold``."""
     scored = thresholded_common_users(candidates, interactions, threshold, hot_rows=hot_rows)
     return scored.select(
         "video_a",

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import WEIGHT_DECIMALS, near_zero
-from corater.operators.pairs import pairs_within_groups
+from corater.operators.pairs import DEFAULT_HOT_ROWS, join_groups, pairs_within_groups
 from corater.operators.ratings import rating_means
 
 WEIGHTS = ("pearson", "scaled")
@@ -42,6 +42,7 @@ def _oriented_walk(
     shared: str,
     counts: DataFrame,
     value: str,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Rows ``(a, b, value_a, value_b)`` for every ``shared`` key both rated.
 
@@ -66,7 +67,7 @@ def _oriented_walk(
     large_rows = train.select(
         F.col(entity).alias("_large"), F.col(shared).alias("_s"), F.col(value).alias("_vl")
     )
-    walk = p.join(small_rows, "_small").join(large_rows, ["_large", "_s"])
+    walk = join_groups(p, small_rows, ["_small"], hot_rows).join(large_rows, ["_large", "_s"])
     from_a = F.col("_small") == F.col("a")
     return walk.select(
         "a",
@@ -194,15 +195,11 @@ def video_pair_weights(train: DataFrame, needed: DataFrame, weight: str = "pears
     )
 
 
-def user_neighbors(train: DataFrame, targets: DataFrame) -> DataFrame:
+def user_neighbors(train: DataFrame, targets: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """For each target (u, i): the other viewers v who rated i, with r(v, i)."""
-    return (
-        targets.select("user_id", "video_id")
-        .join(
-            train.select(F.col("user_id").alias("neighbor_id"), "video_id", F.col("rating").alias("r")),
-            "video_id",
-        )
-        .filter(F.col("neighbor_id") != F.col("user_id"))
+    raters = train.select(F.col("user_id").alias("neighbor_id"), "video_id", F.col("rating").alias("r"))
+    return join_groups(targets.select("user_id", "video_id"), raters, ["video_id"], hot_rows).filter(
+        F.col("neighbor_id") != F.col("user_id")
     )
 
 

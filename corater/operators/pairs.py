@@ -103,6 +103,31 @@ def pairs_within_groups(
     return cold.unionByName(salted)
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Inner join of two tables whose keys may each hold many rows on both sides.
+
+    Keys with more than ``hot_rows`` rows on a side are spread over a grid of tasks: the
+    rows of each side are dealt to chunks, and copied once for every chunk of the other
+    side, so that each pair of rows meets in exactly one cell.
+    """
+    keys = list(keys)
+    if hot_rows is None:
+        return left.join(right, keys)
+    counts = [df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(hot_rows)).cast("int").alias(name)) for df, name in ((left, "_lines"), (right, "_columns"))]
+    hot = counts[0].join(counts[1], keys).filter((F.col("_lines") > 1) | (F.col("_columns") > 1))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return left.join(right, keys)
+    hot_side = F.broadcast(hot) if n_hot <= BROADCAST_ROWS_LIMIT else hot
+    sides = []
+    for df, own, other in ((left, "_lines", "_columns"), (right, "_columns", "_lines")):
+        tagged = df.join(hot_side, keys, "left").withColumns({c: F.coalesce(c, F.lit(1)) for c in (own, other)})
+        chunk = F.pmod(F.xxhash64(*df.columns), F.col(own)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        sides.append(tagged.select(*df.columns, chunk.alias(f"{own}_at"), every.alias(f"{other}_at")))
+    return sides[0].join(sides[1], [*keys, "_lines_at", "_columns_at"]).drop("_lines_at", "_columns_at")
+
+
 def item_sizes(interactions: DataFrame, item: str = "video_id") -> DataFrame:
     """Number of distinct users per item (interactions are distinct rows)."""
     return interactions.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
@@ -151,7 +176,7 @@ def co_rating_counts(
             user, (F.col("_band") - 1).alias("_band"), F.col(item).alias("_i2"), F.col("n").alias("_n2")
         )
         first = F.col("_i1") < F.col("_i2")
-        adjacent = lower.join(upper, [user, "_band"]).select(
+        adjacent = join_groups(lower, upper, [user, "_band"], hot_rows).select(
             F.when(first, F.col("_i1")).otherwise(F.col("_i2")).alias("item_a"),
             F.when(first, F.col("_i2")).otherwise(F.col("_i1")).alias("item_b"),
             F.when(first, F.col("_n1")).otherwise(F.col("_n2")).alias("n_a"),

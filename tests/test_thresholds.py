@@ -49,7 +49,7 @@ def test_cosine_lsh_finds_all_pairs_of_a_small_table(interactions, raters, thres
 
 def test_only_a_missing_table_is_empty(spark, tmp_path):
     schema = T.StructType().add("x", T.LongType())
-    assert tables.latest_version(spark, str(tmp_path / "none"), schema).count() == 0
+    assert tables.TableStore(spark, str(tmp_path / "none"), {"t": schema}).read("t").count() == 0
     assert tables.read_appended(spark, str(tmp_path / "none"), schema).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
         tables.read_appended(spark, "nosuchstore://bucket/table", schema)
