@@ -340,18 +340,8 @@ COSINE_SIMILAR_VIDEOS_EXACT_SQL = f"""
 WITH {sql_common.CORATED_CTE}
 SELECT video_a, video_b, cosine AS similarity FROM scored WHERE cosine >= 0.5"""
 
-_USABLE_VECTORS = """
-usable AS (
-  SELECT video_id, embedding,
-         sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS norm
-  FROM video_vectors
-  WHERE embedding IS NOT NULL AND len(embedding) = 64
-    AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
-    AND NOT list_bool_and(list_transform(embedding, lambda x: x = 0))
-)"""
-
 VECTOR_SIMILAR_VIDEOS_EXACT_SQL = f"""
-WITH {_USABLE_VECTORS},
+WITH {sql_common.USABLE_VECTORS_CTE},
 scored AS (
   SELECT a.video_id AS video_a, b.video_id AS video_b,
          list_sum(list_transform(list_zip(a.embedding, b.embedding), lambda p: p[1]::DOUBLE * p[2]::DOUBLE))

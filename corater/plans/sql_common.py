@@ -115,3 +115,13 @@ SELECT count(*)::BIGINT AS scored,
 FROM (SELECT round(abs(p.prediction - t.rating), 9) AS e
       FROM preds p JOIN truth t USING (user_id, video_id)
       WHERE p.prediction IS NOT NULL AND NOT isnan(p.prediction))"""
+
+USABLE_VECTORS_CTE = """
+usable AS (
+  SELECT video_id, embedding,
+         sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS norm
+  FROM video_vectors
+  WHERE embedding IS NOT NULL AND len(embedding) = 64
+    AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+    AND NOT list_bool_and(list_transform(embedding, lambda x: x = 0))
+)"""

@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import components, cosine
+from corater.operators import components, cosine, ratings
+from corater.operators.new_items import recommend_new_items
 from corater.plans import recommendation
+from corater.sources.tables import read_table
 from oracle import compare
 
 
@@ -36,3 +38,13 @@ def test_linked_groups(spark):
 def test_exact_vector_pairs_with_empty_tiles(spark):
     vectors = spark.createDataFrame([(n, [1.0] * 63 + [float(n)]) for n in range(6)], "video_id long, embedding array<float>")
     assert cosine.vector_similar_exact(vectors, tile_rows=1).count() == 15
+
+
+def test_new_items_do_not_depend_on_the_grouping(spark, sf001):
+    rated = ratings.clean_ratings(read_table(spark, sf001, "video_ratings"))
+    vectors = cosine.usable_vectors(read_table(spark, sf001, "video_vectors"))
+    want = sorted(map(tuple, recommend_new_items(rated, vectors).collect()))
+    got = sorted(map(tuple, recommend_new_items(rated, vectors, group_ratings=3000, group_items=3).collect()))
+    assert got == want and len(want) > 100
+    assert recommend_new_items(rated.limit(0), vectors).count() == 0
+    assert recommend_new_items(rated, vectors.limit(0)).count() == 0
