@@ -258,3 +258,9 @@ def test_empty_tables(docs, spark):
         subword_sampling.sample_segmentations(none, subword_sampling.default_model(), ["doc_id"]),
     ):
         assert result.count() == 0
+
+
+def test_address_with_thousands_of_zeros():
+    text = "made up: " + "0" * 5000 + "1.2.0.255 and 1.2.3.256"
+    assert personal_data.base_spans(text)[0] == ("ip", 9, 9 + 5000 + 9)
+    assert sum(kind == "ip" for kind, *_ in personal_data.base_spans(text)) == 1
