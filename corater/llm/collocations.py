@@ -109,7 +109,8 @@ def _counted(docs: DataFrame, longest: int, bits=None, before=None, first: bool
         sizes: dict[str, int] = {}
         maps = [m and np.frombuffer(m.value, np.uint64) for m in (bits, before)]
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for lang, text in zip(batch.column(0), batch.column(1)):
+                lang, text = lang.as_py(), text.as_py()
                 held.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text)
                 if sum(sizes.values()) >= BATCH_BYTES:
