@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import indexing, minhash, pairs
+from corater.operators import indexing, minhash, neighborhood, pairs
 
 
 def _random_interactions(seed, users=40, items=25, density=0.25, hot_user=True):
@@ -136,3 +136,15 @@ def test_lsh_candidates_same_with_salted_hot_buckets(spark, sf001):
     plain = {tuple(r) for r in minhash.lsh_candidate_pairs(bands, hot_rows=None).collect()}
     salted = {tuple(r) for r in minhash.lsh_candidate_pairs(bands, hot_rows=3).collect()}
     assert plain == salted and len(plain) > 0
+
+
+def test_join_of_hot_keys_equals_a_plain_join(spark):
+    """A key that is frequent on both sides, or on one, keeps all its pairs."""
+    left = spark.createDataFrame([(n % 3 if n < 40 else 7, n, None) for n in range(60)], "k int, a int, x string")
+    right = spark.createDataFrame([(0 if n < 25 else n % 9, n) for n in range(50)] + [(0, 1)], "k int, b int")
+    want = sorted(left.join(right, ["k"]).select("k", "a", "b").collect())
+    for hot_rows in (1, 4, 1000, None):
+        assert sorted(pairs.join_groups(left, right, ["k"], hot_rows).select("k", "a", "b").collect()) == want
+    train = left.select(F.col("a").cast("long").alias("user_id"), F.col("k").cast("long").alias("video_id"), F.lit(3.0).alias("rating"))
+    few, plain = (neighborhood.user_neighbors(train, train, hot_rows=n) for n in (3, None))
+    assert sorted(map(str, few.collect())) == sorted(map(str, plain.collect())) and plain.count() > 100
