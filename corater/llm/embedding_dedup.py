@@ -164,7 +164,7 @@ def _gathered(points: DataFrame, limit: float) -> tuple[DataFrame, DataFrame]:
         moves = found.where("id <> ball").select(F.col("id").alias("ball"), F.col("ball").alias("into"))
         members = stored(members.join(moves, "ball", "left").select("id", F.coalesce("into", "ball").alias("ball")), "members")
         left, round_ = points.count(), round_ + 1
-        if left > 0.98 * count:
+        if left >= 0.98 * count:
             return points, members
         count = left
 

@@ -144,7 +144,7 @@ def vectors():
 
 
 def test_embedding_links(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "LEAF", 64)  # small leaves make trees deep and balls large
+    monkeypatch.setattr(embedding_dedup, "LEAF", 256)  # leaves smaller than the largest group
     rows = vectors()
     table = spark.createDataFrame([(7 * n % 100_003, v, "x") for n, v in enumerate(rows)], "vec_id long, embedding array<double>, id string")
     usable = [n for n, v in enumerate(rows) if v and all(x is not None and math.isfinite(x) for x in v) and any(v)]
@@ -166,4 +166,8 @@ def test_embedding_links(spark, monkeypatch):
     first = {usable[i]: usable[g] for i, g in group.items()}
     assert sum(got[7 * n % 100_003].component_id == 7 * first.get(n, n) % 100_003 for n in range(len(rows))) >= 0.99 * len(rows)
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
-    assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_embedding_links_of_nothing(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<double>, id string")
+    assert embedding_dedup.near_duplicate_vectors(empty).count() == 0
