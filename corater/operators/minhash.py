@@ -28,6 +28,7 @@ from corater.operators.pairs import (
     pairs_within_groups,
     thresholded_common_users,
 )
+from corater.operators.rare_users import similar_item_counts
 
 
 def minhash_coefficients(family: str = "small", num_hashes: int = 20, seed: int = 1):
@@ -161,12 +162,8 @@ def jaccard_at_least(
 def jaccard_similar_exact(
     ratings: DataFrame, threshold: float = 0.5, hot_rows: int | None = DEFAULT_HOT_ROWS
 ) -> DataFrame:
-    """Every pair with Jaccard >= ``threshold``, from co-rating counts.
-
-    Jaccard cannot exceed the size ratio of the two sets, so pairs whose ratio
-    is below the threshold are dropped before counting.
-    """
-    counts = co_rating_counts(distinct_interactions(ratings), min_size_ratio=threshold, hot_rows=hot_rows)
+    """Every pair with Jaccard >= ``threshold``, found through each video's rarest raters."""
+    counts = similar_item_counts(distinct_interactions(ratings), threshold, hot_rows=hot_rows)
     return (
         counts.select(
             "video_a",

@@ -2,11 +2,12 @@
 
 import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import types as T
 
-from corater.operators import cosine, pairs
+from corater.operators import cosine, minhash, pairs, rare_users
 from corater.streaming import tables
 
 
@@ -32,7 +33,8 @@ def test_exact_pairs_at_every_threshold(interactions, raters, threshold):
         counted = pairs.co_rating_counts(interactions.select("user_id", "video_id"), ratio)
         every = interactions.sparkSession.createDataFrame(list(itertools.combinations(raters, 2)), "video_a long, video_b long")
         verified = pairs.thresholded_common_users(every, interactions.select("user_id", "video_id"), ratio)
-        for found in (counted, verified):
+        met = rare_users.similar_item_counts(interactions.select("user_id", "video_id"), ratio, hot_rows=3)
+        for found in (counted, verified, met):
             got = {(r.video_a, r.video_b) for r in found.collect() if measure(raters[r.video_a], raters[r.video_b]) >= threshold}
             assert got == want
 
@@ -47,6 +49,33 @@ def test_cosine_lsh_finds_all_pairs_of_a_small_table(interactions, raters, thres
     assert got == pytest.approx({pair: s for pair, s in want.items() if s >= threshold})
 
 
+@pytest.fixture(scope="module")
+def taste():
+    """Videos in families with mostly the same raters, and one viewer who rated every video."""
+    rng = random.Random(5)
+    family = [rng.sample(range(400), rng.choice([1, 2, 5, 12, 40])) for _ in range(12)]
+    return {v: {u for u in family[v % 12] if rng.random() < 0.85} | {1000} for v in range(72)}
+
+
+@pytest.mark.parametrize("hot_rows", [None, 4])
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.75, 1.0])
+def test_rarest_users_lose_no_similar_pair(spark, taste, threshold, hot_rows):
+    rows = spark.createDataFrame([(u, v, None) for v, users in taste.items() for u in users], "user_id long, video_id long, rating double")
+    for exact, measure in (
+        (minhash.jaccard_similar_exact, lambda a, b: len(a & b) / len(a | b)),
+        (cosine.cosine_similar_exact, lambda a, b: len(a & b) / math.sqrt(len(a) * len(b))),
+    ):
+        scores = {(a, b): measure(taste[a], taste[b]) for a, b in itertools.combinations(taste, 2)}
+        got = {(r.video_a, r.video_b): r.similarity for r in exact(rows, threshold, hot_rows).collect()}
+        assert got == pytest.approx({pair: s for pair, s in scores.items() if s >= threshold})
+
+
+def test_a_viewer_of_everything_pairs_few_videos(spark, taste):
+    rows = spark.createDataFrame([(u, v) for v, users in taste.items() for u in users], "user_id long, video_id long")
+    left = rare_users.rare_user_rows(rows, 0.5).where("user_id = 1000").count()
+    assert left == sum(1 >= 0.5 * len(users) for users in taste.values())
+
+
 def test_only_a_missing_table_is_empty(spark, tmp_path):
     schema = T.StructType().add("x", T.LongType())
     assert tables.TableStore(spark, str(tmp_path / "none"), {"t": schema}).read("t").count() == 0
