@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from corater.llm.common import stored, text_bytes
+from corater.llm.common import small_batches, stored, text_bytes
 
 #: Share of the texts that proposes phrases, and how often a phrase must occur in it.
 SAMPLE, SAMPLE_COUNT = 1 / 16, 2
@@ -180,6 +180,7 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     the more frequent phrase, then by bytes. Long texts are counted whole. Other columns
     are ignored.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text_bytes(text_col).alias("text"))
     phrases = frequent_phrases(texts, min_count, longest)
     phrases = phrases.withColumn("phrase", F.col("phrase").cast("string"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from corater.session import checkpoint_dir, ensure_checkpoint_dir, has_checkpoint_dir
 
+#: Bytes of an Arrow batch that goes to a Python worker.
+ARROW_BYTES = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -37,6 +40,17 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """End the Arrow batches of this session at ``ARROW_BYTES``, unless it has a limit of its own.
+
+    By default only their rows are limited, so that a task's memory would grow with the
+    length of the texts.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(ARROW_BYTES))
+
+
 def text_bytes(text: str):
     """The UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
