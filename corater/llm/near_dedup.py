@@ -218,12 +218,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Equal sets are one class from here on, under the number of one of their rows.
     classes = stored(sketches.where("size > 0").groupBy("mark").agg(F.min("row").alias("class")), "classes")
-    heads = sketches.join(classes.select(F.col("class").alias("row")), "row").select("row", "id", "text_key", "levels")
-    bands = heads.select("row", "levels").mapInArrow(_bands, "row long, band long")
+    heads = sketches.join(classes.select(F.col("class").alias("row")), "row").select("row", "levels")
+    bands = heads.mapInArrow(_bands, "row long, band long")
     hubs = bands.groupBy("band").agg(F.min("row").alias("hub"), F.count("*").alias("texts")).where("texts > 1")
     groups = connected_components(bands.join(hubs, "band").select(F.col("hub").alias("a"), F.col("row").alias("b")))
     groups = groups.select(F.col("node").alias("row"), F.col("label").alias("group"))
-    wanted = stored(heads.join(groups, "row").select("row", F.col("id").alias("of"), F.col("text_key").alias("key"), "levels"), "wanted")
+    wanted = stored(sketches.join(groups, "row").select("row", F.col("id").alias("of"), F.col("text_key").alias("key"), "levels"), "wanted")
     texts = wanted.select("row", "of", "key")
     if wanted.count() <= BROADCAST_ROWS:
         texts = F.broadcast(texts)  # no need to shuffle all texts for a few
