@@ -1,12 +1,14 @@
 """Neighbourhood collaborative filtering: user-based and item-based prediction.
 
-Prediction is written as joins and grouped sums instead of per-target loops:
+User-based prediction compares each target's viewer with all raters of its video,
+where their profiles meet (:mod:`corater.operators.profiles`). Item-based prediction
+is written as joins and grouped sums:
 
 1. neighbour rows: each target joined to the training rows it can use;
 2. weights: computed once per distinct pair that some target needs;
 3. one grouped sum per target, then fallbacks by a left join.
 
-Pair weights walk the co-rated rows from the side with fewer ratings, so the
+Weights of given pairs walk the co-rated rows from the side with fewer ratings, so the
 cost of a pair is the smaller of its two rating counts. Weights are rounded to
 nine decimals before they are ranked or used.
 
@@ -24,10 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import WEIGHT_DECIMALS, near_zero
+from corater.operators import profiles
 from corater.operators.pairs import DEFAULT_HOT_ROWS, join_groups, pairs_within_groups
 from corater.operators.ratings import rating_means
 
 WEIGHTS = ("pearson", "scaled")
+#: Viewers with more ratings than this do not send their profile to every video they rated.
+LONGEST_PROFILE = 5_000
 
 
 def _check_weight(weight: str) -> None:
@@ -269,7 +274,11 @@ def _with_fallback(targets: DataFrame, sums: DataFrame, user_means: DataFrame, c
 
 
 def user_based_predict(
-    train: DataFrame, targets: DataFrame, k: int | None = None, weight: str = "pearson"
+    train: DataFrame,
+    targets: DataFrame,
+    k: int | None = None,
+    weight: str = "pearson",
+    longest: int = LONGEST_PROFILE,
 ) -> DataFrame:
     """User-based prediction: viewer mean plus weighted neighbour deviations.
 
@@ -277,28 +286,58 @@ def user_based_predict(
     ``r(v, i) - mean of v's other ratings`` weighted by ``w(u, v)``; the sum is
     divided by ``sum |w|``. With ``k`` only the k highest weights count. The
     viewer's mean is the fallback; a viewer without training ratings gets NULL.
+    Neighbours with more than ``longest`` ratings are weighed by joins.
     """
+    _check_weight(weight)
     targets = targets.select("user_id", "video_id").distinct()
-    user_stats = rating_means(train, "user_id")
-    nb = user_neighbors(train, targets)
-    nb = nb.join(
-        user_stats.select(F.col("user_id").alias("neighbor_id"), F.col("n").alias("nv"), F.col("total").alias("tv")),
-        "neighbor_id",
-    ).withColumn(
-        "dev", F.when(F.col("nv") > 1, F.col("r") - (F.col("tv") - F.col("r")) / (F.col("nv") - 1))
+    rows = profiles.numbered_ratings(train)
+    found = profiles.compare_viewers(rows, targets, weight, k, longest=longest)
+    busy = rows.where(F.col("length") > longest)
+    if not busy.isEmpty():
+        others = _busy_neighbors(train, busy, targets, weight)
+        found = found.unionByName(_weighted_sums(others) if k is None else others.select(found.columns))
+    if k is None:
+        sums = found.groupBy("user_id", "video_id").agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
+    else:
+        sums = _weighted_sums(top_k_by_weight(found, k, ["user_id", "video_id"], "neighbor_id"))
+    return _with_fallback(targets, sums, rating_means(train, "user_id"), centred=True)
+
+
+def _weighted_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "video_id").agg(
+        F.sum(F.col("dev") * F.col("weight")).alias("num"), F.sum(F.abs("weight")).alias("den")
     )
+
+
+def _busy_neighbors(train: DataFrame, busy: DataFrame, targets: DataFrame, weight: str) -> DataFrame:
+    """Deviation and weight of each target's neighbours among viewers with very many ratings."""
+    nb = user_neighbors(busy, targets)
     needed = nb.select(F.col("user_id").alias("user_a"), F.col("neighbor_id").alias("user_b"))
-    weights = user_pair_weights(train, needed, weight)
-    rows = nb.join(
-        weights.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("neighbor_id"), "weight"),
-        ["user_id", "neighbor_id"],
-    ).withColumn("weight", F.when(F.col("dev").isNull(), F.lit(0.0)).otherwise(F.col("weight")))
-    rows = top_k_by_weight(rows, k, ["user_id", "video_id"], "neighbor_id")
-    sums = rows.groupBy("user_id", "video_id").agg(
-        F.sum(F.when(F.col("dev").isNotNull(), F.col("dev") * F.col("weight")).otherwise(0.0)).alias("num"),
-        F.sum(F.abs("weight")).alias("den"),
+    weights = user_pair_weights(train, needed, weight).withColumnsRenamed({"user_a": "user_id", "user_b": "neighbor_id"})
+    stats = busy.select(F.col("user_id").alias("neighbor_id"), "length", "total").distinct()
+    dev = F.when(F.col("length") > 1, F.col("r") - (F.col("total") - F.col("r")) / (F.col("length") - 1))
+    rows = nb.join(stats, "neighbor_id").join(weights, ["user_id", "neighbor_id"])
+    return rows.select(
+        "user_id",
+        "video_id",
+        "neighbor_id",
+        F.coalesce(dev, F.lit(0.0)).alias("dev"),
+        F.when(dev.isNull(), F.lit(0.0)).otherwise(F.col("weight")).alias("weight"),
+    )
+
+
+def neighbor_pair_weights(train: DataFrame, targets: DataFrame, longest: int = LONGEST_PROFILE) -> DataFrame:
+    """Correlation weights of all viewer pairs that the targets need, each pair once."""
+    targets = targets.select("user_id", "video_id").distinct()
+    rows = profiles.numbered_ratings(train)
+    found = profiles.compare_viewers(rows, targets, pairs=True, longest=longest).select(
+        F.col("user_id").alias("user_a"), F.col("neighbor_id").alias("user_b"), "n", "weight"
     )
-    return _with_fallback(targets, sums, user_stats, centred=True)
+    busy = rows.where(F.col("length") > longest)
+    if busy.isEmpty():
+        return found
+    needed = user_neighbors(busy, targets).select(F.col("user_id").alias("user_a"), F.col("neighbor_id").alias("user_b"))
+    return found.unionByName(user_pair_weights(train, needed))
 
 
 def item_neighbor_weights(
