@@ -1,14 +1,14 @@
 """Neighbourhood collaborative filtering: user-based and item-based prediction.
 
 User-based prediction compares each target's viewer with all raters of its video,
-where their profiles meet (:mod:`corater.operators.profiles`). Item-based prediction
-is written as joins and grouped sums:
+where their profiles meet (:mod:`corater.operators.profiles`); so do the weights of
+video pairs. Item-based prediction is written as joins and grouped sums:
 
 1. neighbour rows: each target joined to the training rows it can use;
 2. weights: computed once per distinct pair that some target needs;
 3. one grouped sum per target, then fallbacks by a left join.
 
-Weights of given pairs walk the co-rated rows from the side with fewer ratings, so the
+Weights of given viewer pairs walk the co-rated rows from the side with fewer ratings, so the
 cost of a pair is the smaller of its two rating counts. Weights are rounded to
 nine decimals before they are ranked or used.
 
@@ -166,25 +166,29 @@ def co_rated_video_weights(train: DataFrame) -> DataFrame:
     return _centred_video_weights(sums, "pearson").withColumnsRenamed({"a": "video_a", "b": "video_b"})
 
 
-def video_pair_weights(train: DataFrame, needed: DataFrame, weight: str = "pearson") -> DataFrame:
+def video_pair_weights(
+    train: DataFrame, needed: DataFrame, weight: str = "pearson", longest: int = LONGEST_PROFILE
+) -> DataFrame:
     """Weights of video pairs ``video_a, video_b``, centred on overall means.
 
     Each rating is turned into ``n_v * r - total_v`` (its deviation from the
     video's mean, times the video's count), which is exact for whole and half
     stars; the correlation is unchanged by that scale. ``video_a`` is the target
-    side ``x`` of the scaled weight.
+    side ``x`` of the scaled weight. Common viewers with more than ``longest`` ratings
+    are found by joins.
     """
     _check_weight(weight)
     pairs = needed.select(F.col("video_a").alias("a"), F.col("video_b").alias("b")).distinct()
     stats = rating_means(train, "video_id").select("video_id", "n", "total")
-    dev = _video_deviations(train, stats)
-    walk = _oriented_walk(pairs, dev, "video_id", "user_id", stats.select("video_id", "n"), "d")
-    sums = walk.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("va") * F.col("vb")).alias("sab"),
-        F.sum(F.col("va") * F.col("va")).alias("saa"),
-        F.sum(F.col("vb") * F.col("vb")).alias("sbb"),
-    )
+    rows = profiles.numbered_ratings(train)
+    sums = profiles.compare_videos(rows, pairs, stats, longest)
+    busy = rows.where(F.col("length") > longest)
+    if not busy.isEmpty():
+        walk = _oriented_walk(pairs, _video_deviations(busy.drop("total"), stats), "video_id", "user_id", stats.select("video_id", "n"), "d")
+        products = {"sab": F.col("va") * F.col("vb"), "saa": F.col("va") * F.col("va"), "sbb": F.col("vb") * F.col("vb")}
+        others = walk.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), *(F.sum(x).alias(name) for name, x in products.items()))
+        sums = sums.unionByName(others)
+    sums = sums.groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in ("n", "sab", "saa", "sbb")))
     sums = sums.join(
         stats.select(F.col("video_id").alias("a"), F.col("n").alias("n_target")), "a"
     ).join(stats.select(F.col("video_id").alias("b"), F.col("n").alias("n_other")), "b")

@@ -22,6 +22,8 @@ from corater.session import materialize
 
 #: Ratings in the profiles, and targets, that meet in one task. More are dealt to several.
 TASK_RATINGS, TASK_TARGETS = 1_000_000, 5_000
+#: Pairs of a video with others that are summed up in one task.
+TASK_PAIRS = 200_000
 #: Rows of a batch that a task returns.
 BATCH_ROWS = 500_000
 
@@ -42,22 +44,23 @@ def _profiles(rows: DataFrame) -> DataFrame:
 def _meet(raters: DataFrame, aims: DataFrame, rows: DataFrame, run: Callable, schema: str, task_ratings: int, task_aims: int) -> DataFrame:
     """Run a function on each video's raters, with their profiles, and aims.
 
-    ``raters`` has ``video_id, user_id, value, length``; ``aims`` has ``video_id, user_id``
-    and the columns that the function reads. Large groups are dealt to a grid of tasks.
+    ``raters`` has ``video_id, user_id, value, length``; ``aims`` has ``video_id``, an id by
+    which they are dealt, and what else the function reads. Large groups are dealt to a
+    grid of tasks.
     """
     parts = raters.groupBy("video_id").agg(F.ceil(F.sum("length") / F.lit(task_ratings)).cast("int").alias("parts"))
     blocks = aims.groupBy("video_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(task_aims)).cast("int").alias("blocks"))
     grid = parts.join(blocks, "video_id")
 
-    def dealt(count: str):
-        return F.pmod(F.xxhash64("user_id"), F.col(count)).cast("int")
+    def dealt(by: str, count: str):
+        return F.pmod(F.xxhash64(by), F.col(count)).cast("int")
 
     def every(count: str):
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    left = raters.join(grid, "video_id").select("video_id", dealt("parts").alias("part"), every("blocks").alias("block"), "user_id", "value")
+    left = raters.join(grid, "video_id").select("video_id", dealt("user_id", "parts").alias("part"), every("blocks").alias("block"), "user_id", "value")
     left = left.join(_profiles(rows), "user_id").withColumn("aim", F.lit(False))
-    right = aims.join(grid, "video_id").select(*aims.columns, every("parts").alias("part"), dealt("blocks").alias("block"), F.lit(True).alias("aim"))
+    right = aims.join(grid, "video_id").select(*aims.columns, every("parts").alias("part"), dealt(aims.columns[1], "blocks").alias("block"), F.lit(True).alias("aim"))
     keys = ["video_id", "part", "block"]
     # The work of a group exceeds its size by far, so small partitions are not to be merged.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -182,3 +185,37 @@ def compare_viewers(
                 found, count = [], 0
 
     return _meet(raters, aims, rows, run, f"user_id long, video_id long, {values}", task_ratings, task_targets)
+
+
+def compare_videos(
+    rows: DataFrame, pairs: DataFrame, means: DataFrame, longest: int | None = None, task_ratings: int = TASK_RATINGS, task_pairs: int = TASK_PAIRS
+) -> DataFrame:
+    """Sums over the common raters of given video pairs ``a, b``, in one row per task.
+
+    ``rows`` come from :func:`numbered_ratings`; ``means`` has ``n`` and ``total`` of each
+    ``video_id``. Ratings count as deviations ``n * rating - total``. Returns ``a, b, n,
+    sab, saa, sbb`` of pairs with common raters. Raters with more than ``longest`` ratings
+    are left to the caller.
+    """
+    means = means.select("video_id", F.col("n").cast("double").alias("n"), "total")
+    raters = rows if longest is None else rows.where(F.col("length") <= longest)
+    deviation = (F.col("n") * F.col("rating") - F.col("m.total")).alias("value")
+    raters = raters.join(means.alias("m"), "video_id").select("video_id", "user_id", deviation, "length")
+    others = rows.select("video_id", "number").distinct().join(means, "video_id").withColumnRenamed("video_id", "other")
+    aims = pairs.select(F.col("a").alias("video_id"), F.col("b").alias("other")).join(others, "other").select("video_id", "other", "number", "n", "total")
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near, wanted = _split(batches)
+        videos, raters, ratings = _by_video(near)
+        number, n, total = (wanted[c].to_numpy() for c in ("number", "n", "total"))
+        first, last = np.searchsorted(videos, number), np.searchsorted(videos, number, "right")
+        at, pair = _spans(first, last), np.repeat(np.arange(len(number)), last - first)
+        x, y = near["value"].to_numpy()[raters[at]], n[pair] * ratings[at] - total[pair]
+        met = np.flatnonzero(last > first)
+        if not len(met):
+            return
+        sums = [np.bincount(pair, values, len(number))[met] for values in (x * y, x * x, y * y)]
+        columns = [np.full(len(met), key[0].as_py()), wanted["other"].to_numpy()[met], (last - first)[met], *sums]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "n", "sab", "saa", "sbb"])
+
+    return _meet(raters, aims, rows, run, "a long, b long, n long, sab double, saa double, sbb double", task_ratings, task_pairs)

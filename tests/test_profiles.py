@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corater.operators import neighborhood, profiles
+from corater.operators import neighborhood, profiles, ratings
 
 
 def _ratings(spark):
@@ -48,3 +48,21 @@ def test_profiles_move_once_for_each_video(spark):
     train = spark.range(300).select(F.col("id").alias("user_id"), F.explode(F.expr("array(1L, 2L)")).alias("video_id"), (F.col("id") % 5 + 1.0).alias("rating"))
     targets = spark.range(200).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("video_id"))
     assert profiles.compare_viewers(profiles.numbered_ratings(train), targets).count() == 200
+
+
+def test_video_weights_do_not_depend_on_how_work_is_dealt(spark):
+    """Pairs in both directions, without common viewers, and with a viewer of very many ratings."""
+    train, _ = _ratings(spark)
+    needed = spark.createDataFrame([(a, b) for a in range(15) for b in range(16) if a != b], "video_a bigint, video_b bigint")
+    pairs = needed.toDF("a", "b")
+    whole = sorted(neighborhood.video_pair_weights(train, needed).collect())
+    assert len(whole) == 210 + 15 and whole[14].n == 0
+    assert sorted(neighborhood.video_pair_weights(train, needed, longest=6).collect()) == [pytest.approx(tuple(r), abs=1e-8) for r in whole]
+    both = {(r.video_a, r.video_b): (r.n, r.weight) for r in whole}
+    for r in neighborhood.co_rated_video_weights(train).collect():
+        assert both[r.video_a, r.video_b] == both[r.video_b, r.video_a] == pytest.approx((r.n, r.weight), abs=1e-8)
+    rows, means = profiles.numbered_ratings(train), ratings.rating_means(train, "video_id")
+    sizes = [(profiles.TASK_RATINGS, profiles.TASK_PAIRS), (20, 2)]
+    one, many = (profiles.compare_videos(rows, pairs, means, task_ratings=r, task_pairs=p) for r, p in sizes)
+    sums = [sorted(df.groupBy("a", "b").agg(*map(F.sum, ("n", "sab", "saa", "sbb"))).collect()) for df in (one, many)]
+    assert sums[1] == [pytest.approx(tuple(r)) for r in sums[0]] and many.count() > one.count() == len(sums[0])
