@@ -5,6 +5,7 @@ The ratings are made up for the test.
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,10 @@ def test_video_weights_do_not_depend_on_how_work_is_dealt(spark):
     one, many = (profiles.compare_videos(rows, pairs, means, task_ratings=r, task_pairs=p) for r, p in sizes)
     sums = [sorted(df.groupBy("a", "b").agg(*map(F.sum, ("n", "sab", "saa", "sbb"))).collect()) for df in (one, many)]
     assert sums[1] == [pytest.approx(tuple(r)) for r in sums[0]] and many.count() > one.count() == len(sums[0])
+
+
+def test_uncorrelated_viewers_weigh_plain_zero():
+    """Rounding a tiny negative correlation leaves no sign."""
+    sums = (np.array([x]) for x in (4.0, 10.0, 10.0, 25.0 - 1e-12, 30.0, 30.0))
+    weight = profiles._viewer_weights(*sums, "pearson")
+    assert weight == [0] and not np.signbit(weight[0])
