@@ -232,6 +232,19 @@ def test_sampled_segmentations():
         assert abs(weight[ids] - share) < 0.03
 
 
+def test_texts_are_segmented_together_as_alone():
+    lattice = subword_sampling.Lattice(subword_sampling.default_model())
+    texts = ["to be or not", "", "a\u4e02\U0001f9ff b  ", "x" * 300]
+    together = subword_sampling.sample_texts(lattice, lattice.starts(texts), 4, texts)
+    size = len(lattice.log)
+    for text, drawn in zip(texts, together):
+        alone = subword_sampling.sample(lattice, lattice.starts([text])[0], 4, text)
+        assert [ids.tolist() for ids, *_ in alone] == [ids.tolist() for ids, *_ in drawn]
+        assert all(lattice.model.decode(ids.tolist()) == text for ids, *_ in drawn)
+    lattice.starts(texts)
+    assert len(lattice.log) == size  # words of earlier texts take no memory
+
+
 def test_sampled_documents_decode_to_their_texts(docs, plain):
     model = subword_sampling.default_model()
     drawn = subword_sampling.sample_segmentations(docs, model, ["doc_id"])
