@@ -46,5 +46,7 @@ def test_new_items_do_not_depend_on_the_grouping(spark, sf001):
     want = sorted(map(tuple, recommend_new_items(rated, vectors).collect()))
     got = sorted(map(tuple, recommend_new_items(rated, vectors, group_ratings=3000, group_items=3).collect()))
     assert got == want and len(want) > 100
+    got = sorted(map(tuple, recommend_new_items(rated, vectors, step_items=2).collect()))
+    assert got == want  # the best of all steps
     assert recommend_new_items(rated.limit(0), vectors).count() == 0
     assert recommend_new_items(rated, vectors.limit(0)).count() == 0
