@@ -82,3 +82,14 @@ def test_only_a_missing_table_is_empty(spark, tmp_path):
     assert tables.read_appended(spark, str(tmp_path / "none"), schema).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
         tables.read_appended(spark, "nosuchstore://bucket/table", schema)
+
+
+@pytest.mark.parametrize("group_rows", [5, 1000])
+def test_common_users_do_not_depend_on_how_items_are_dealt(spark, taste, group_rows):
+    """Pairs in either order, without common users, and with an unknown item."""
+    sets = taste | {100: {5000}}
+    rows = spark.createDataFrame([(u, v) for v, users in sets.items() for u in users], "user_id long, video_id long")
+    wanted = [(b, a) if a % 2 else (a, b) for a, b in itertools.combinations(sets, 2)]
+    given = spark.createDataFrame([*wanted, (1, 999)], "video_a long, video_b long")
+    got = sorted(tuple(r) for r in pairs.common_users(given, rows, group_rows=group_rows).collect())
+    assert got == sorted((a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in wanted)
