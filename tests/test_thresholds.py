@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import types as T
 
+from corater.functions.hashing import bit_permutations
 from corater.operators import cosine, minhash, pairs, rare_users
 from corater.streaming import tables
 
@@ -93,3 +94,17 @@ def test_common_users_do_not_depend_on_how_items_are_dealt(spark, taste, group_r
     given = spark.createDataFrame([*wanted, (1, 999)], "video_a long, video_b long")
     got = sorted(tuple(r) for r in pairs.common_users(given, rows, group_rows=group_rows).collect())
     assert got == sorted((a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in wanted)
+
+
+def test_candidates_of_several_permutations_are_returned_once(spark):
+    """Pairs are those near each other in any permutation, and none is returned twice."""
+    rng = random.Random(3)
+    signatures = {v: rng.getrandbits(8) for v in range(60)}
+    got = cosine.cosine_candidate_pairs(spark.createDataFrame(list(signatures.items()), "video_id long, signature long"), 4, 5, 8)
+    want = set()
+    for order in bit_permutations(1, 8, 4):
+        ranked = sorted(signatures, key=lambda v: ([signatures[v] >> b & 1 for b in order], v))
+        want |= {tuple(sorted((ranked[i], x))) for i in range(60) for x in ranked[i + 1 : i + 5]}
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    # Candidates are not gathered once more to drop repeated ones.
+    assert got._jdf.queryExecution().optimizedPlan().toString().startswith("Project")
