@@ -29,6 +29,7 @@ from corater.functions.numeric import WEIGHT_DECIMALS, near_zero
 from corater.operators import profiles
 from corater.operators.pairs import DEFAULT_HOT_ROWS, join_groups, pairs_within_groups
 from corater.operators.ratings import rating_means
+from corater.session import materialize
 
 WEIGHTS = ("pearson", "scaled")
 #: Viewers with more ratings than this do not send their profile to every video they rated.
@@ -40,6 +41,11 @@ def _check_weight(weight: str) -> None:
         raise ValueError(f"weight must be one of {WEIGHTS}, got {weight!r}")
 
 
+def _computed_once(train: DataFrame) -> DataFrame:
+    """The ratings that many steps of a prediction read, so that none reads and merges the log again."""
+    return materialize(train.select("user_id", "video_id", "rating"))
+
+
 def _oriented_walk(
     needed: DataFrame,
     train: DataFrame,
@@ -294,6 +300,7 @@ def user_based_predict(
     """
     _check_weight(weight)
     targets = targets.select("user_id", "video_id").distinct()
+    train = _computed_once(train)
     rows = profiles.numbered_ratings(train)
     found = profiles.compare_viewers(rows, targets, weight, k, longest=longest)
     busy = rows.where(F.col("length") > longest)
@@ -333,6 +340,7 @@ def _busy_neighbors(train: DataFrame, busy: DataFrame, targets: DataFrame, weigh
 def neighbor_pair_weights(train: DataFrame, targets: DataFrame, longest: int = LONGEST_PROFILE) -> DataFrame:
     """Correlation weights of all viewer pairs that the targets need, each pair once."""
     targets = targets.select("user_id", "video_id").distinct()
+    train = _computed_once(train)
     rows = profiles.numbered_ratings(train)
     found = profiles.compare_viewers(rows, targets, pairs=True, longest=longest).select(
         F.col("user_id").alias("user_a"), F.col("neighbor_id").alias("user_b"), "n", "weight"
@@ -373,6 +381,7 @@ def item_based_predict(
     without training ratings gets NULL.
     """
     targets = targets.select("user_id", "video_id").distinct()
+    train = _computed_once(train)
     user_stats = rating_means(train, "user_id")
     nb = item_neighbors(train, targets) if edges is None else lsh_item_neighbors(train, targets, edges)
     rows = top_k_by_weight(item_neighbor_weights(train, nb, weight), k, ["user_id", "video_id"], "neighbor_id")
@@ -386,6 +395,7 @@ def item_based_predict(
 def item_top_neighbors(train: DataFrame, targets: DataFrame, k: int = 3, weight: str = "pearson") -> DataFrame:
     """The top-k neighbour videos used for each target, with weight, rank, rating."""
     targets = targets.select("user_id", "video_id").distinct()
+    train = _computed_once(train)
     nb = item_neighbors(train, targets)
     rows = top_k_by_weight(item_neighbor_weights(train, nb, weight), k, ["user_id", "video_id"], "neighbor_id")
     return rows.select(

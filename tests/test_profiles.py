@@ -44,6 +44,21 @@ def test_predictions_do_not_depend_on_how_work_is_dealt(spark, k):
     assert sums[1] == [pytest.approx(tuple(r)) for r in sums[0]] and many.count() > one.count()
 
 
+@pytest.mark.parametrize("predict", [neighborhood.user_based_predict, neighborhood.item_based_predict, neighborhood.item_top_neighbors])
+def test_ratings_are_computed_once_for_a_prediction(spark, predict):
+    """However many steps read them, the rows behind the ratings are read a single time."""
+    train, targets = _ratings(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    predict(train.mapInArrow(counted, train.schema), targets).collect()
+    assert read.value == train.count()
+
+
 def test_profiles_move_once_for_each_video(spark):
     """Neighbour rows of pairs are not shuffled: a popular video with many targets returns one row for each."""
     train = spark.range(300).select(F.col("id").alias("user_id"), F.explode(F.expr("array(1L, 2L)")).alias("video_id"), (F.col("id") % 5 + 1.0).alias("rating"))
