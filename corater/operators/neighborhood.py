@@ -157,18 +157,25 @@ def _centred_video_weights(sums: DataFrame, weight: str) -> DataFrame:
     return sums.select("a", "b", "n", F.when(degenerate, F.lit(0.0)).otherwise(_finish_weight(raw)).alias("weight"))
 
 
-def co_rated_video_weights(train: DataFrame) -> DataFrame:
-    """Correlation of every pair of videos with a common viewer, found and weighed in one join."""
+def co_rated_video_weights(train: DataFrame, longest: int = LONGEST_PROFILE) -> DataFrame:
+    """Correlation of every pair of videos with a common viewer, found and weighed where profiles meet.
+
+    Viewers with more than ``longest`` ratings pair their videos by a join instead.
+    """
+    train = _computed_once(train.where(F.col("user_id").isNotNull() & F.col("video_id").isNotNull()))
     deviations = _video_deviations(train, rating_means(train, "video_id").select("video_id", "n", "total"))
-    rows = pairs_within_groups(deviations, ["user_id"], "video_id", carry=["d", "n"])
-    sums = rows.groupBy(
-        F.col("item_a").alias("a"), F.col("item_b").alias("b"), F.col("n_a").alias("n_target"), F.col("n_b").alias("n_other")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("d_a") * F.col("d_b")).alias("sab"),
-        F.sum(F.col("d_a") * F.col("d_a")).alias("saa"),
-        F.sum(F.col("d_b") * F.col("d_b")).alias("sbb"),
-    )
+    busy = materialize(train.groupBy("user_id").agg(F.count(F.lit(1)).alias("length")).where(F.col("length") > longest).select("user_id"))
+    if busy.isEmpty():
+        sums = profiles.correlate_videos(deviations)
+    else:
+        rows = pairs_within_groups(deviations.join(busy, "user_id", "left_semi"), ["user_id"], "video_id", carry=["d", "n"])
+        a, b = F.col("d_a"), F.col("d_b")
+        others = rows.select(
+            F.col("item_a").alias("a"), F.col("item_b").alias("b"), F.lit(1).cast("long").alias("n"), F.col("n_a").alias("n_target"),
+            F.col("n_b").alias("n_other"), (a * b).alias("sab"), (a * a).alias("saa"), (b * b).alias("sbb"),
+        )
+        sums = profiles.correlate_videos(deviations.join(busy, "user_id", "left_anti")).unionByName(others)
+        sums = sums.groupBy("a", "b", "n_target", "n_other").agg(*(F.sum(c).alias(c) for c in ("n", "sab", "saa", "sbb")))
     return _centred_video_weights(sums, "pearson").withColumnsRenamed({"a": "video_a", "b": "video_b"})
 
 

@@ -219,3 +219,39 @@ def compare_videos(
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "n", "sab", "saa", "sbb"])
 
     return _meet(raters, aims, rows, run, "a long, b long, n long, sab double, saa double, sbb double", task_ratings, task_pairs)
+
+
+def correlate_videos(rows: DataFrame, task_ratings: int = TASK_RATINGS) -> DataFrame:
+    """Sums over the common raters of every pair of videos ``a < b`` that has any, each pair in one row.
+
+    ``rows`` has ``user_id, video_id``, a deviation ``d`` and the video's count ``n``. Each
+    rating is sent to its video together with the viewer's ratings of videos with larger
+    ids. Where those are too many for a task, the other videos are dealt to several, so
+    that no pair is split and no sums are merged.
+    """
+    rated = F.sort_array(F.collect_list(F.struct("video_id", "d", F.col("n").cast("int").alias("n"))))
+    met = rows.groupBy("user_id").agg(rated.alias("rated")).select("rated", F.posexplode("rated").alias("at", "own"))
+    later = F.size("rated") - F.col("at") - 1
+    met = met.where(later > 0).select(F.col("own.video_id").alias("a"), F.col("own.d").alias("d"), F.col("own.n").alias("n"), later.alias("later"), "at", "rated")
+    blocks = met.groupBy("a").agg(F.ceil(F.sum("later") / F.lit(task_ratings)).cast("int").alias("blocks")).where("blocks > 1")
+    met = met.join(blocks, "a", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    met = met.withColumn("others", F.slice("rated", F.col("at") + 2, F.col("later"))).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own = F.filter("others", lambda x: F.pmod(F.xxhash64(x["video_id"]), F.col("blocks")) == F.col("block"))
+    met = met.select("a", "block", "d", "n", F.when(F.col("blocks") == 1, F.col("others")).otherwise(own).alias("others"))
+    met = met.select("a", "block", "d", "n", *(F.col(f"others.{x}").alias(f"{x}_b") for x in ("video_id", "d", "n")))
+    names = ["a", "b", "n", "n_target", "n_other", "sab", "saa", "sbb"]
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        (videos, ends), (y, _), (counts, _) = (list_values(table, f"{x}_b") for x in ("video_id", "d", "n"))
+        if not len(videos):
+            return
+        others, first, pair = np.unique(videos, return_index=True, return_inverse=True)
+        x = np.repeat(table["d"].to_numpy(), np.diff(ends))
+        sums = [np.bincount(pair, values) for values in (x * y, x * x, y * y)]
+        same = (np.full(len(others), value.as_py()) for value in (key[0], table["n"][0]))
+        columns = [next(same), others, np.bincount(pair), next(same), counts[first].astype(np.int64), *sums]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    types = "a long, b long, n long, n_target long, n_other long, sab double, saa double, sbb double"
+    return met.groupBy("a", "block").applyInArrow(run, types)

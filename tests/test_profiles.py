@@ -84,6 +84,16 @@ def test_video_weights_do_not_depend_on_how_work_is_dealt(spark):
     assert sums[1] == [pytest.approx(tuple(r)) for r in sums[0]] and many.count() > one.count() == len(sums[0])
 
 
+def test_each_video_pair_is_summed_up_in_one_task(spark):
+    """Also where a video's pairs are dealt to several tasks; viewers of very many ratings join."""
+    train, _ = _ratings(spark)
+    whole = sorted(neighborhood.co_rated_video_weights(train).collect())
+    assert sorted(neighborhood.co_rated_video_weights(train, longest=6).collect()) == [pytest.approx(tuple(r), abs=1e-8) for r in whole]
+    rows = train.join(ratings.rating_means(train, "video_id"), "video_id").withColumn("d", F.col("n") * F.col("rating") - F.col("total"))
+    one, many = (sorted(profiles.correlate_videos(rows, task_ratings=n).collect()) for n in (profiles.TASK_RATINGS, 20))
+    assert one == many and [(r.a, r.b) for r in many] == [(r.video_a, r.video_b) for r in whole]
+
+
 def test_uncorrelated_viewers_weigh_plain_zero():
     """Rounding a tiny negative correlation leaves no sign."""
     sums = (np.array([x]) for x in (4.0, 10.0, 10.0, 25.0 - 1e-12, 30.0, 30.0))
